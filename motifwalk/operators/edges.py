@@ -95,11 +95,11 @@ def undirected_pairs(edges: DataFrame, loops: bool = True) -> DataFrame:
     return out if loops else out.where(F.col("src") != F.col("dst"))
 
 
-def simple_edges(edges: DataFrame) -> DataFrame:
-    """Distinct unordered non-loop pairs as ``(src < dst)`` rows."""
+def simple_edges(edges: DataFrame, keys=()) -> DataFrame:
+    """Distinct unordered non-loop pairs as ``(src < dst)`` rows, per key."""
     return (
         edges.where(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .select(*keys, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .distinct()
     )
 

@@ -45,32 +45,35 @@ def _dec(c):
 # Triangles
 
 
-def ranked_simple_edges(edges: DataFrame) -> DataFrame:
+def ranked_simple_edges(edges: DataFrame, keys=()) -> DataFrame:
     """Simple undirected edges pointed from lower to higher ``(degree, id)`` rank.
 
-    Columns: ``x, y`` (x ranks below y).
+    Columns: ``keys, x, y`` (x ranks below y).
     """
-    simple = simple_edges(edges)
-    both = simple.select(F.col("src").alias("v")).unionAll(simple.select(F.col("dst").alias("v")))
-    deg = both.groupBy("v").agg(F.count("*").alias("d"))
-    a = deg.select(F.col("v").alias("src"), F.col("d").alias("da"))
-    b = deg.select(F.col("v").alias("dst"), F.col("d").alias("db"))
-    tagged = simple.join(a, "src").join(b, "dst")
+    k = list(keys)
+    simple = simple_edges(edges, k)
+    both = simple.select(*k, F.col("src").alias("v")).unionAll(simple.select(*k, F.col("dst").alias("v")))
+    deg = both.groupBy(*k, "v").agg(F.count("*").alias("d"))
+    a = deg.select(*k, F.col("v").alias("src"), F.col("d").alias("da"))
+    b = deg.select(*k, F.col("v").alias("dst"), F.col("d").alias("db"))
+    tagged = simple.join(a, k + ["src"]).join(b, k + ["dst"])
     low_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("src") < F.col("dst")))
     return tagged.select(
+        *k,
         F.when(low_first, F.col("src")).otherwise(F.col("dst")).alias("x"),
         F.when(low_first, F.col("dst")).otherwise(F.col("src")).alias("y"),
     )
 
 
-def triangle_list(edges: DataFrame) -> DataFrame:
-    """Every triangle of the simple undirected graph once, as ``(a, b, c)``."""
-    out = ranked_simple_edges(edges)
-    e1 = out.select(F.col("x").alias("a"), F.col("y").alias("b"))
-    e2 = out.select(F.col("x").alias("a"), F.col("y").alias("c"))
-    wedges = e1.join(e2, "a").where(F.col("b") < F.col("c"))
-    closing = simple_edges(edges).select(F.col("src").alias("b"), F.col("dst").alias("c"))
-    return wedges.join(closing, ["b", "c"], "left_semi").select("a", "b", "c")
+def triangle_list(edges: DataFrame, keys=()) -> DataFrame:
+    """Every triangle of the simple undirected graph once, as ``(keys, a, b, c)``."""
+    k = list(keys)
+    out = ranked_simple_edges(edges, k)
+    e1 = out.select(*k, F.col("x").alias("a"), F.col("y").alias("b"))
+    e2 = out.select(*k, F.col("x").alias("a"), F.col("y").alias("c"))
+    wedges = e1.join(e2, k + ["a"]).where(F.col("b") < F.col("c"))
+    closing = simple_edges(edges, k).select(*k, F.col("src").alias("b"), F.col("dst").alias("c"))
+    return wedges.join(closing, k + ["b", "c"], "left_semi").select(*k, "a", "b", "c")
 
 
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
