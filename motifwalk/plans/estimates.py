@@ -251,3 +251,137 @@ def experiment_plan_run(spark: SparkSession, root: str, out_dir: str | None = No
     result.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# The walk replays below redo the seeded draws with the same hash and the same
+# neighbour numbering (ascending ids, valid while no vertex is hot), so they
+# state the exact rows the walk queries must return.
+
+
+def _hash_sql(trial: str, start: str, slot) -> str:
+    return f"cast('0x' || substr(md5(concat_ws('|', 42, {trial}, {start}, {slot})), 1, 15) as bigint)"
+
+
+_GRAPH = """
+p as (select distinct src, dst from (select src, dst from links union all select dst, src from links)),
+v as (select src as id from links union select dst from links),
+deg as (select v.id, count(p.dst) as d from v left join p on p.src = v.id group by v.id),
+adj as (select p.src, p.dst, row_number() over (partition by p.src order by p.dst) - 1 as idx, deg.d as dd
+        from p join deg on deg.id = p.dst)
+"""
+
+_DIRECTED_GRAPH = _GRAPH.replace(
+    "(select src, dst from links union all select dst, src from links)", "(select src, dst from links)"
+)
+
+
+def _cycle_walks_sql(length: int, graph: str, trials: int, threshold: int | None) -> str:
+    keep = "" if threshold is None else f"where {_hash_sql('t.trial', 'deg.id', 0)} < {threshold}"
+    steps = [f"s0 as (select t.trial, deg.id as v0, deg.d as d0 from deg cross join (select range::int as trial from range({trials})) t {keep})"]
+    for j in range(1, length):
+        prev = f"s{j - 1}"
+        draw = f"case when d{j - 1} >= 1 then {_hash_sql('trial', 'v0', j)} % d{j - 1} end"
+        steps.append(
+            f"s{j} as (select {prev}.*, a.dst as v{j}, a.dd as d{j} from {prev} left join adj a "
+            f"on a.src = {prev}.v{j - 1} and a.idx = {draw})"
+        )
+    weight = " * ".join(f"d{j}" for j in range(length - 1))
+    last = f"s{length - 1}"
+    return f"""
+with {graph}, {', '.join(steps)},
+w as (select {last}.*, (e.src is not null) as ok from {last}
+      left join p e on e.src = {last}.v{length - 1} and e.dst = {last}.v0),
+ww as (select *, case when ok then ({weight})::double else 0.0 end as weight from w)
+"""
+
+
+TRIANGLE_WALKS_SQL = _cycle_walks_sql(3, _GRAPH, 1, None) + """
+select trial, v0 as start, case when ok then true else false end as success, weight from ww
+"""
+
+TRIANGLE_WALK_PATHS_SQL = _cycle_walks_sql(3, _GRAPH, 1, None) + """
+select trial, v0 as start, [v0, v1, v2] as path, weight from ww
+"""
+
+_PER_TRIAL = """
+select t.trial, count(ww.v0)::bigint as n_walks, count(*) filter (where ww.ok)::bigint as n_successes,
+       (select count(*) from v) * sum(ww.weight) / count(ww.v0) as estimate
+from (select range::int as trial from range({trials})) t left join ww on ww.trial = t.trial
+group by t.trial
+"""
+
+TRIANGLE_ESTIMATE_SQL = _cycle_walks_sql(3, _GRAPH, 1, None) + _PER_TRIAL.format(trials=1)
+
+DIRECTED_TRIANGLE_ESTIMATE_SQL = _cycle_walks_sql(3, _DIRECTED_GRAPH, 1, None) + _PER_TRIAL.format(trials=1)
+
+CYCLE4_ESTIMATE_SQL = _cycle_walks_sql(4, _GRAPH, 1, None) + _PER_TRIAL.format(trials=1)
+
+TRIANGLE_TEN_TRIALS_SQL = f"""
+with runs as ({(_cycle_walks_sql(3, _GRAPH, 10, None) + _PER_TRIAL.format(trials=10)).strip()})
+select trial, n_walks, n_successes, coalesce(estimate, 0.0) as estimate from runs
+"""
+
+TRIANGLE_TRIAL_SUMMARY_SQL = f"""
+with r as ({TRIANGLE_TEN_TRIALS_SQL.strip()})
+select count(*)::int as n_trials, avg(estimate) as mean, stddev_pop(estimate) as stddev from r
+"""
+
+_SWEEP = ", ".join(f"({i}, {round(0.1 * i, 1)}::double, {int(round(0.1 * i, 1) * (1 << 60))})" for i in range(1, 11))
+
+TRIANGLE_FRACTION_SWEEP_SQL = _cycle_walks_sql(3, _GRAPH, 1, None) + f"""
+, f(pos, fraction, threshold) as (values {_SWEEP}),
+h as (select ww.*, {_hash_sql('trial', 'v0', 0)} as h0 from ww)
+select f.fraction, 0 as trial, count(h.v0)::bigint as n_walks, count(*) filter (where h.ok)::bigint as n_successes,
+       (select count(*) from v) * sum(h.weight) / count(h.v0) as estimate
+from f left join h on h.h0 < f.threshold group by f.fraction
+"""
+
+HALF_RATE_STARTS_SQL = f"""
+with v as (select src as id from links union select dst from links)
+select t.trial, v.id from v cross join (select range::int as trial from range(10)) t
+where {_hash_sql('t.trial', 'v.id', 0)} < {1 << 59}
+"""
+
+HALF_RATE_SAMPLE_SIZE_SQL = f"""
+with s as ({HALF_RATE_STARTS_SQL.strip()})
+select t.trial, count(s.id)::bigint as n_walks
+from (select range::int as trial from range(10)) t left join s on s.trial = t.trial group by t.trial
+"""
+
+DEGREE_GUARD_SQL = """
+with p as (select src, dst from links union select dst, src from links)
+select src as id, count(*)::bigint as degree from p group by 1 having count(*) >= 2
+"""
+
+WALK_STEP_SQL = f"""
+with {_GRAPH}
+select deg.id as v0, a.dst as v1, deg.d::double as weight
+from deg join adj a on a.src = deg.id and a.idx = {_hash_sql(0, 'deg.id', 1)} % deg.d
+where deg.d >= 1
+"""
+
+WALK_BRANCH_SQL = f"""
+with {_GRAPH},
+r as (select id, d, {_hash_sql(0, 'id', 1)} % d as r1, {_hash_sql(0, 'id', 2)} % (d - 1) as r2
+      from deg where d >= 2)
+select r.id as v0, a1.dst as v1, a2.dst as v2, (r.d * (r.d - 1))::double as weight
+from r join adj a1 on a1.src = r.id and a1.idx = r.r1
+join adj a2 on a2.src = r.id and a2.idx = r.r2 + case when r.r2 >= r.r1 then 1 else 0 end
+"""
+
+WEDGE_ESTIMATE_SQL = """
+with p as (select src, dst from links union select dst, src from links),
+     v as (select src as id from links union select dst from links),
+     d as (select src as id, count(*)::hugeint as d from p group by 1)
+select 0 as trial, (select count(*) from v)::bigint as n_walks,
+       (select count(*) from d where d >= 2)::bigint as n_successes,
+       (select sum(d * (d - 1)) from d)::double as estimate
+"""
+
+CLOSING_EDGE_SQL = """
+with clean as (select event_id, any_value(src) as src, any_value(dst) as dst from link_log
+               where lower(trim(op)) = 'add' group by event_id)
+select event_id, src, dst from clean c
+where exists (select 1 from links l where l.src = c.src and l.dst = c.dst)
+"""

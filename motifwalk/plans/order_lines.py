@@ -36,3 +36,28 @@ def next_line_directed_triangles(spark: SparkSession, root: str) -> DataFrame:
         for mode in ("siblings", "all")
     ]
     return rows[0].unionByName(rows[1])
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+COPURCHASE_EDGES_SQL = """
+with o as (select distinct l_orderkey as o, l_partkey as p from lineitem
+           where l_orderkey % 10 = 0 and l_partkey is not null)
+select distinct a.p as src, b.p as dst, 1.0::double as attr from o a join o b on a.o = b.o and a.p <> b.p
+"""
+
+NEXT_LINE_EDGES_SQL = """
+with l as (select l_orderkey as o, l_linenumber as n, l_partkey as p from lineitem where l_orderkey % 4 = 0)
+select a.p as src, b.p as dst from l a join l b on a.o = b.o and b.n = a.n + 1
+"""
+
+NEXT_LINE_DIRECTED_TRIANGLES_SQL = f"""
+with e as ({NEXT_LINE_EDGES_SQL}),
+p as (select distinct src, dst from e),
+q as (select * from p where src <> dst)
+select 'siblings' as distinct_mode, count(*)::bigint as matches
+from p p1 join p p2 on p1.dst = p2.src join p p3 on p2.dst = p3.src and p3.dst = p1.src
+union all
+select 'all', count(*)::bigint
+from q p1 join q p2 on p1.dst = p2.src join q p3 on p2.dst = p3.src and p3.dst = p1.src
+"""
