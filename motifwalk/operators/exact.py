@@ -22,6 +22,8 @@ exact ``decimal(38,0)`` values. Nothing here lists matches one by one:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 from functools import reduce
 from itertools import permutations, product
 from math import factorial
@@ -356,6 +358,63 @@ def exact_pattern_count(edges: DataFrame, pattern, directed: bool = False, disti
     return homomorphism_sum(edges, pattern, directed, mode)
 
 
+class PatternCounter:
+    """Exact counts of many ``(pattern, directed, distinct)`` requests over one edge table.
+
+    A catalogue of patterns shares most of its work: every request with the
+    same direction and mode reads the same pair and degree tables, and
+    different patterns reduce to many of the same quotients. The counter
+    persists those tables once per (direction, mode), computes each distinct
+    quotient's homomorphism count once, and submits these one-row aggregate
+    jobs concurrently, so the small stages of different quotients share the
+    cluster instead of queueing one after another. Only one-row aggregates
+    reach the driver; the coefficients are combined there with exact integers.
+    """
+
+    def __init__(self, edges: DataFrame, parallel_jobs: int | None = None):
+        self.edges = edges
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        self.parallel_jobs = parallel_jobs or max(2, min(8, cores))
+
+    def count_all(self, requests) -> list[Decimal]:
+        """Exact labelled counts, one per ``(pattern, directed, distinct)`` request."""
+        triangle_key = _pattern_key(triangle(), False)
+        cycle4_key = _pattern_key(cycle(4), False)
+        tables: dict = {}
+        jobs: dict = {}
+        plans = []
+        try:
+            for pattern, directed, distinct in requests:
+                directed, mode = bool(directed), check_mode(distinct)
+                key = None if directed else _pattern_key(pattern, False)
+                if key is not None and key in (triangle_key, cycle4_key):
+                    job = ("triangle" if key == triangle_key else "cycle4", mode)
+                    if job not in jobs:
+                        count = triangle_matches if key == triangle_key else cycle4_matches
+                        jobs[job] = count(self.edges, mode)
+                    plans.append([(job, 1)])
+                    continue
+                if (directed, mode) not in tables:
+                    pairs = mode_pairs(self.edges, directed, mode).persist()
+                    degrees = pairs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree")).persist()
+                    tables[(directed, mode)] = (pairs, degrees)
+                pairs, degrees = tables[(directed, mode)]
+                terms = []
+                for qkey, coef in sorted(quotient_terms(pattern, directed, mode).items()):
+                    job = (directed, mode, qkey)
+                    if job not in jobs:
+                        jobs[job] = _hom_from_key(qkey, pairs, degrees)
+                    terms.append((job, coef))
+                plans.append(terms)
+            with ThreadPoolExecutor(self.parallel_jobs) as pool:
+                values = dict(zip(jobs, pool.map(lambda df: int(df.collect()[0][0]), jobs.values())))
+        finally:
+            for pairs, degrees in tables.values():
+                degrees.unpersist()
+                pairs.unpersist()
+        return [Decimal(sum(values[job] * coef for job, coef in terms)) for terms in plans]
+
+
 def global_transitivity(edges: DataFrame) -> DataFrame:
     """``triangles``, ``wedges = sum d(d-1)/2`` and ``3T / wedges`` of the simple graph."""
     simple = simple_edges(edges)

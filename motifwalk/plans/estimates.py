@@ -7,7 +7,7 @@ so every query here returns the same rows on every run.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -203,56 +203,87 @@ def _run_status(run, patterns, known) -> str:
     return "ok"
 
 
+def _exact_counts(counter, keys, patterns) -> dict:
+    """Exact count per ``(shape_id, directed, mode)``; a key whose count fails maps
+    to a ``failed`` status instead of failing the others."""
+    try:
+        return dict(zip(keys, counter.count_all([(patterns[s], d, m) for s, d, m in keys])))
+    except Exception:  # retry one key at a time to isolate the failing ones
+        out = {}
+        for s, d, m in keys:
+            try:
+                out[(s, d, m)] = counter.count_all([(patterns[s], d, m)])[0]
+            except Exception as exc:
+                out[(s, d, m)] = f"failed: {type(exc).__name__}"
+        return out
+
+
 def experiment_plan_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Execute every run of the experiment plan and write one result row per run.
 
     Runs are read to the driver as parameters (each picks a pattern, and so a
     plan shape). Invalid runs get the first failing reason and null values;
     a run that fails while executing is recorded as ``failed`` and the plan
-    carries on. Graph tables are built once per (direction, mode) and reused.
+    carries on. Walk graphs are built once per (direction, mode) and reused,
+    the runs' trial summaries are submitted as concurrent jobs, and the exact
+    counts of all runs go through one :class:`PatternCounter`.
     """
     links = _links(spark, root)
     shapes = read_table(spark, root, "shapes")
     known = {int(r["shape_id"]) for r in shapes.select("shape_id").collect()}
     patterns = dict(valid_patterns(shapes))
     runs = [r.asDict() for r in read_table(spark, root, "experiments").orderBy("run_id").collect()]
-    graphs, exact_cache, rows = {}, {}, []
+    statuses = {run["run_id"]: _run_status(run, patterns, known) for run in runs}
+    ok_runs = [run for run in runs if statuses[run["run_id"]] == "ok"]
+    exact_keys = sorted({(r["shape_id"], bool(r["directed"]), r["distinct_mode"].strip().lower()) for r in ok_runs})
+    graphs: dict = {}
+
+    def summarise(run):
+        mode = run["distinct_mode"].strip().lower()
+        g = graphs[(bool(run["directed"]), mode)]
+        pattern = patterns[run["shape_id"]]
+        try:
+            s = S.trial_summary(g, pattern, float(run["fraction"]), int(run["trials"]), int(run["seed"])).collect()[0]
+            return int(s["n_trials"]), s["mean"], s["stddev"]
+        except Exception as exc:  # a broken run must not stop the plan
+            return f"failed: {type(exc).__name__}"
+
     try:
-        for run in runs:
-            status = _run_status(run, patterns, known)
-            if status != "ok":
-                rows.append((run["run_id"], status, None, None, None, None))
-                continue
-            mode = run["distinct_mode"].strip().lower()
-            directed = bool(run["directed"])
-            pattern = patterns[run["shape_id"]]
-            try:
-                if (directed, mode) not in graphs:
-                    g = build_walk_graph(links, directed, mode)
-                    g.adjacency = g.adjacency.persist()
-                    g.vertices = g.vertices.persist()
-                    g.pairs = g.pairs.persist()
-                    graphs[(directed, mode)] = g
-                g = graphs[(directed, mode)]
-                summary = S.trial_summary(g, pattern, float(run["fraction"]), int(run["trials"]), int(run["seed"]))
-                s = summary.collect()[0]
-                key = (run["shape_id"], directed, mode)
-                if key not in exact_cache:
-                    exact_cache[key] = X.exact_pattern_count(links, pattern, directed, mode).collect()[0]["matches"]
-                rows.append((run["run_id"], "ok", int(s["n_trials"]), s["mean"], s["stddev"], Decimal(exact_cache[key])))
-            except Exception as exc:  # a broken run must not stop the plan
-                rows.append((run["run_id"], f"failed: {type(exc).__name__}", None, None, None, None))
+        for directed, mode in sorted({(d, m) for _, d, m in exact_keys}):
+            g = build_walk_graph(links, directed, mode)
+            g.adjacency = g.adjacency.persist()
+            g.vertices = g.vertices.persist()
+            g.pairs = g.pairs.persist()
+            graphs[(directed, mode)] = g
+        counter = X.PatternCounter(links)
+        with ThreadPoolExecutor(counter.parallel_jobs) as pool:
+            summaries = dict(zip([r["run_id"] for r in ok_runs], pool.map(summarise, ok_runs)))
+        exact = _exact_counts(counter, exact_keys, patterns)
     finally:
         for g in graphs.values():
             for df in (g.adjacency, g.vertices, g.pairs):
                 df.unpersist()
+    rows = []
+    for run in runs:
+        run_id, status = run["run_id"], statuses[run["run_id"]]
+        if status != "ok":
+            rows.append((run_id, status, None, None, None, None))
+            continue
+        summary = summaries[run_id]
+        if isinstance(summary, str):
+            rows.append((run_id, summary, None, None, None, None))
+            continue
+        key = (run["shape_id"], bool(run["directed"]), run["distinct_mode"].strip().lower())
+        if isinstance(exact[key], str):
+            rows.append((run_id, exact[key], None, None, None, None))
+            continue
+        rows.append((run_id, "ok", *summary, exact[key]))
     result = spark.createDataFrame(rows, EXPERIMENT_COLUMNS)
     target = out_dir or output_path(spark, "experiment_plan_run", root)
     result.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
-
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 # The walk replays below redo the seeded draws with the same hash and the same
 # neighbour numbering (ascending ids, valid while no vertex is hot), so they

@@ -106,3 +106,24 @@ def test_empty_graph(spark):
     edges = spark.createDataFrame([], "src long, dst long")
     assert count(edges, triangle(), False, "siblings") == 0
     assert count(edges, cycle(4), False, "all") == 0
+
+
+def test_pattern_counter_matches_single_counts(spark):
+    # One batch over every pattern, direction and mode shares quotients and the
+    # triangle and four-cycle shortcuts; each answer must equal the lone count.
+    edges = edges_df(spark, DENSE10)
+    names = sorted(DENSE10_COUNTS)
+    requests = [(PATTERNS[n], d, m) for n in names for d in (False, True) for m in ("siblings", "all")]
+    got = X.PatternCounter(edges, parallel_jobs=4).count_all(requests)
+    want = [v for n in names for v in DENSE10_COUNTS[n]]
+    assert [int(v) for v in got] == want
+
+
+def test_pattern_counter_brute_force_with_loops(spark):
+    # A made-up graph with self-loops, a reciprocal pair and a repeated edge.
+    pairs = [(1, 1), (1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (4, 5), (5, 1), (1, 2), (5, 5)]
+    edges = edges_df(spark, pairs)
+    patterns = [PATTERNS["tailed_triangle"], cycle(5), PATTERNS["square_fan"]]
+    requests = [(p, d, m) for p in patterns for d in (False, True) for m in ("siblings", "all")]
+    got = X.PatternCounter(edges).count_all(requests)
+    assert [int(v) for v in got] == [brute_force(pairs, p, d, m) for p, d, m in requests]
