@@ -163,6 +163,34 @@ def distinct_shape_estimate(graph: WalkGraph, pattern, fraction: float = 1.0, tr
     )
 
 
+def per_vertex_estimate(graph: WalkGraph, pattern, fraction: float = 1.0, trials: int = 10,
+                        seed: int = 42) -> DataFrame:
+    """Estimated labelled matches that start at each vertex (slot 0 bound to it).
+
+    A walk's weight is an unbiased estimate of the matches rooted at its start,
+    so the mean weight over the walks a vertex started estimates its own count;
+    at fraction 1 with one trial the per-vertex values sum to the whole
+    estimate. Vertices that started no walk get a null estimate. The walks are
+    grouped by start vertex, which holds at most ``trials`` walks per key, so
+    the group-by combines map-side and no hub makes a large group.
+
+    Columns: ``keys, id, n_walks, n_successes, estimate``.
+    """
+    k = list(graph.keys)
+    walks = pattern_walks(graph, pattern, fraction, trials, seed)
+    per_start = walks.groupBy(*k, F.col("start").alias("id")).agg(
+        F.count("*").alias("n_walks"),
+        F.sum(F.col("ok").cast("int")).alias("n_successes"),
+        F.avg("weight").alias("estimate"),
+    )
+    return graph.vertices.select(*k, "id").join(per_start, k + ["id"], "left").select(
+        *k, "id",
+        F.coalesce("n_walks", F.lit(0)).cast("bigint").alias("n_walks"),
+        F.coalesce("n_successes", F.lit(0)).cast("bigint").alias("n_successes"),
+        "estimate",
+    )
+
+
 def success_counts(graph: WalkGraph, pattern, fraction: float = 1.0, trials: int = 10, seed: int = 42) -> DataFrame:
     """Total walks and successes over all trials."""
     compile_pattern(pattern)

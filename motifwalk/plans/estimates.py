@@ -96,6 +96,15 @@ def estimate_pattern(spark: SparkSession, root: str, pattern=None, fraction: flo
     return S.estimate_pattern(g, pattern or triangle(), fraction, trials, seed)
 
 
+def per_vertex_pattern_estimate(spark: SparkSession, root: str, pattern=None, fraction: float = 1.0,
+                                trials: int = 10, seed: int = 42, directed: bool = False,
+                                distinct: str = "siblings") -> DataFrame:
+    """Per vertex of ``links``: the estimated matches of a pattern (triangles by
+    default) that start at it, averaged over the trials' seeded walks."""
+    g = _graph(spark, root, directed, distinct)
+    return S.per_vertex_estimate(g, pattern or triangle(), fraction, trials, seed)
+
+
 def estimate_triangles(spark: SparkSession, root: str, fraction: float = 1.0, trials: int = 1, seed: int = 42) -> DataFrame:
     return estimate_pattern(spark, root, triangle(), fraction, False, "siblings", trials, seed)
 
@@ -348,6 +357,13 @@ DIRECTED_TRIANGLE_ESTIMATE_SQL = _cycle_walks_sql(3, _DIRECTED_GRAPH, 1, None) +
 
 CYCLE4_ESTIMATE_SQL = _cycle_walks_sql(4, _GRAPH, 1, None) + _PER_TRIAL.format(trials=1)
 
+PER_VERTEX_TRIANGLE_ESTIMATE_SQL = _cycle_walks_sql(3, _GRAPH, 10, None) + """
+select v.id, count(ww.v0)::bigint as n_walks, count(*) filter (where ww.ok)::bigint as n_successes,
+       avg(ww.weight) as estimate
+from v left join ww on ww.v0 = v.id
+group by v.id
+"""
+
 TRIANGLE_TEN_TRIALS_SQL = f"""
 with runs as ({(_cycle_walks_sql(3, _GRAPH, 10, None) + _PER_TRIAL.format(trials=10)).strip()})
 select trial, n_walks, n_successes, coalesce(estimate, 0.0) as estimate from runs

@@ -138,3 +138,36 @@ def test_walk_plans_stay_in_the_jvm(spark):
     edges = edges_df(spark, DENSE10)
     plan = S.estimate_pattern(build_walk_graph(edges), tree6(), 0.5, 3)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_per_vertex_wedges_are_exact(spark):
+    # A made-up graph with a hub, a self-loop, a repeated edge and a reciprocal pair;
+    # hot_degree=2 sends the hub through the bucketed neighbour index.
+    pairs = [(1, 2), (1, 3), (1, 4), (1, 5), (1, 6), (2, 3), (3, 2), (2, 2), (1, 2), (6, 7)]
+    g = build_walk_graph(edges_df(spark, pairs), hot_degree=2)
+    rows = {r["id"]: r for r in S.per_vertex_estimate(g, [[1, 2], [], []], 1.0, 3, 7).collect()}
+    neighbours = {}
+    for a, b in pairs:
+        neighbours.setdefault(a, set()).add(b)
+        neighbours.setdefault(b, set()).add(a)
+    assert set(rows) == set(neighbours)
+    for v, ns in neighbours.items():
+        d = len(ns)
+        assert rows[v]["n_walks"] == 3
+        assert rows[v]["estimate"] == float(d * (d - 1))
+
+
+def test_per_vertex_triangles_sum_to_the_estimate(spark):
+    g = build_walk_graph(edges_df(spark, DENSE10))
+    per = S.per_vertex_estimate(g, triangle(), 1.0, 1, 42).agg(F.sum("estimate")).collect()[0][0]
+    total = S.estimate_pattern(g, triangle(), 1.0, 1, 42).collect()[0]["estimate"]
+    assert per == pytest.approx(total)
+
+
+def test_per_vertex_unsampled_vertices_have_no_estimate(spark):
+    g = build_walk_graph(edges_df(spark, DENSE10))
+    rows = S.per_vertex_estimate(g, triangle(), 0.5, 1, 42).collect()
+    started = S.estimate_pattern(g, triangle(), 0.5, 1, 42).collect()[0]["n_walks"]
+    assert sum(r["n_walks"] for r in rows) == started
+    assert all(r["estimate"] is None for r in rows if r["n_walks"] == 0)
+    assert all(r["estimate"] is not None for r in rows if r["n_walks"] > 0)
