@@ -3,15 +3,15 @@
 Tables are parquet files named ``<name>.parquet`` under one folder. Output
 tables (ingested edges, quarantines, merged edge state, stream progress) go
 under the session's checkpoint folder (``spark.checkpoint.dir``), which on a
-cluster is shared storage every executor can reach. Where a session has none,
-as in a local test, one is created once per session.
+cluster is shared storage every executor can reach. Where a session sets none,
+they go under its warehouse folder (``spark.sql.warehouse.dir``), the other
+location a cluster configures on shared storage.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +32,7 @@ def work_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="motifwalk-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/motifwalk-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

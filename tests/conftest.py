@@ -2,6 +2,7 @@ import datetime
 import decimal
 import math
 import os
+import tempfile
 from collections import Counter
 
 import pytest
@@ -15,6 +16,7 @@ def spark():
         .appName("motifwalk-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="motifwalk-tests-"))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
