@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motifwalk.llm import exact_dedup, mixing, packing, quality, substring_dedup, suffix_dedup
+from motifwalk.llm import (
+    exact_dedup,
+    html_extraction,
+    jaccard_join,
+    license_scan,
+    mixing,
+    nearest_neighbours,
+    packing,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+)
 from motifwalk.sources.tables import read_table
 
 
@@ -21,17 +32,38 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return html_extraction.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of identical texts of each document, and the row of it that stays."""
     return exact_dedup.copy_groups(read_table(spark, root, "documents"))
 
 
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of each document under links of 85 % similarity between sets of four-word shingles."""
+    return jaccard_join.link_similar(read_table(spark, root, "documents"), words=4, percent=85)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The license notices in all documents."""
+    return license_scan.scan_licenses(read_table(spark, root, "documents"))
+
+
 def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without repeated strings of 400 bytes and more."""
     rest = suffix_dedup.remove_repeated_strings(read_table(spark, root, "documents"))
     return rest.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return nearest_neighbours.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2048 tokens."""
     return packing.pack(read_table(spark, root, "documents"), packing.default_tokenizer())

@@ -41,11 +41,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def prefix_hashes(values: np.ndarray) -> np.ndarray:
-    """One more entry than values: entry i belongs to the first i of them."""
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(BASE, len(values)), out=total[1:])
-    return total
+def prefix_hashes(items: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """Entry i, of one more than items, belongs to the first i of them; values: those that items stand for."""
+    total = np.zeros(len(items) + 1, np.uint64)
+    if values is None:
+        total[1:] = items
+    else:
+        np.take(values, items, out=total[1:])
+    total[1:] *= powers(BASE, len(items))
+    return np.cumsum(total, out=total)
 
 
 def range_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -93,24 +97,26 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return range_hashes(prefix_hashes(BYTE_VALUE[data]), starts, ends)
+    return range_hashes(prefix_hashes(data, BYTE_VALUE), starts, ends)
 
 
 def whole_windows(bounds: np.ndarray, length: int) -> np.ndarray:
     """Starts of the windows of so many items that lie within one text; bounds are those of the texts' items."""
-    after_last = np.maximum(np.diff(bounds) - length + 1, 0)
-    texts = np.flatnonzero(after_last)
-    counts = after_last[texts]
-    skipped = np.cumsum(counts) - counts
-    return np.arange(int(counts.sum())) + np.repeat(bounds[texts] - skipped, counts)
+    return positions(bounds[:-1], np.maximum(bounds[1:] - length + 1, bounds[:-1]))
 
 
 def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
     """Which of n items lie in a window that begins at one of the distinct starts."""
-    change = np.zeros(n + 1, np.int64)
+    change = np.zeros(n + 1, np.int32)
     change[starts] += 1
     change[starts + length] -= 1
-    return np.cumsum(change[:-1]) > 0
+    return np.cumsum(change, out=change)[:-1] > 0
+
+
+def positions(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions of the ranges [start, end), one range after the other."""
+    counts = ends - starts
+    return np.arange(int(counts.sum())) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
 
 
 def runs(mask: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
