@@ -28,12 +28,12 @@ def in_blocks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     text = F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit(""))
     key = F.xxhash64(F.col(f"`{id_column}`"), text)
     return docs.select(
-        F.col(f"`{id_column}`").alias("_id"), text.alias("_text"), F.pmod(key, F.lit(_ranges(docs))).alias("_block")
+        F.col(f"`{id_column}`").alias("_id"), text.alias("_text"), F.pmod(key, F.lit(2 * _partitions(docs))).alias("_block")
     )
 
 
-def _ranges(df: DataFrame) -> int:
-    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def texts_of(table: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
@@ -63,14 +63,20 @@ def packets(prints: np.ndarray, block: int, ranges: int, step: int, narrow: bool
 PACKETS = "_block long, _range long, _step int, _prints binary"
 
 
-def exchange(blocks: DataFrame, prints_of: Callable, step: int = 0, answers: DataFrame | None = None, narrow: bool = False) -> DataFrame:
+def exchange(
+    blocks: DataFrame, prints_of: Callable, step: int = 0, answers: DataFrame | None = None, narrow: bool = False, fewer: int = 1
+) -> DataFrame:
     """Answers to the fingerprints that prints_of(data, bounds, heard) makes of each block.
 
     prints_of returns them sorted and distinct; heard holds the answers of
     earlier steps by step. narrow compares 32 bits and the value range only: for
-    preselection, where a chance match costs work but no wrong result.
+    preselection, where a chance match costs work but no wrong result. There are
+    as many value ranges as shuffle partitions, or so many times ``fewer`` where a
+    block sends little. The answers are dealt by block here, so that all later
+    steps read the same shuffle files.
     """
-    ranges = _ranges(blocks)
+    partitions = _partitions(blocks)
+    ranges = max(1, partitions // fewer)
 
     def send(key: tuple, table: pa.Table, replies: pa.Table | None = None) -> pa.Table:
         _, data, bounds = texts_of(table)
@@ -89,7 +95,7 @@ def exchange(blocks: DataFrame, prints_of: Callable, step: int = 0, answers: Dat
         sent = blocks.groupBy("_block").applyInArrow(lambda key, table: send(key, table), PACKETS)
     else:
         sent = blocks.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(send_after(send), PACKETS)
-    return sent.groupBy("_range").applyInArrow(count, PACKETS)
+    return sent.groupBy("_range").applyInArrow(count, PACKETS).repartition(partitions, "_block")
 
 
 def send_after(send: Callable) -> Callable:

@@ -38,7 +38,7 @@ class Suffixes:
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, length: int, heard: dict[int, np.ndarray]):
         self.data, self.bounds, self.length, self.heard = data, bounds, length, heard
-        self.hashes = tb.prefix_hashes(tb.BYTE_VALUE[data])
+        self.hashes = tb.prefix_hashes(data, tb.BYTE_VALUE)
         self.period = max(v for v in COVERS if 2 * v <= length or v == 1)
 
     def names(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -64,14 +64,15 @@ class Suffixes:
         starts, of = starts[again], of[again]
         first = np.maximum(starts - self.period + 1, self.bounds[of])
         after = np.minimum(starts, self.bounds[of + 1] - self.length) + 1
-        first, after = first[first < after], after[first < after]
-        n = len(self.data) + 1
-        near = np.cumsum(np.bincount(first, minlength=n) - np.bincount(after, minlength=n))[:-1] > 0
-        run, run_end, _ = tb.runs(near, self.bounds)
-        inside = np.flatnonzero(near)
+        some = first < after
+        first, after, of = first[some], after[some], of[some]
+        opens = np.ones(len(first) + 1, bool)
+        opens[1:-1] = (first[1:] > after[:-1]) | (of[1:] != of[:-1])
+        run, run_end = first[opens[:-1]], after[opens[1:]]
+        inside = tb.positions(run, run_end)
         cuts = self.names(inside, inside + min(CUT_BYTES, self.length)) & np.uint64(CUT_MASK) == 0
         starts = np.union1d(run, inside[cuts])
-        ends = np.minimum(np.append(starts[1:], n), run_end[np.searchsorted(run, starts, "right") - 1])
+        ends = np.minimum(np.append(starts[1:], len(self.data)), run_end[np.searchsorted(run, starts, "right") - 1])
         return starts, ends, self.names(starts, ends - 1 + self.length)
 
     def remaining(self) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +84,7 @@ class Suffixes:
         elsewhere = self.heard[1][inverse]
         known = (times[inverse] > 1) | (elsewhere > fp.ALONE)
         speaks = ~known | ((first[inverse] == np.arange(len(names))) & (elsewhere != fp.LATER))
-        return _positions(starts[known], ends[known]), _positions(starts[speaks], ends[speaks])
+        return tb.positions(starts[known], ends[known]), tb.positions(starts[speaks], ends[speaks])
 
     def removed(self) -> np.ndarray:
         """Which bytes a repeated string covers."""
@@ -92,11 +93,6 @@ class Suffixes:
         return tb.covered(np.union1d(known, again), self.length, len(self.data))
 
 
-def _positions(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    counts = ends - starts
-    return np.arange(int(counts.sum())) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
-
-
 def remove_repeated_strings(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = MATCH_BYTES
 ) -> DataFrame:
@@ -129,7 +125,7 @@ def remove_repeated_strings(
         first, after, cut = tb.runs(gone, bounds)
         base = np.repeat(bounds[:-1], np.diff(cut))
         spans = pa.StructArray.from_arrays([pa.array(first - base), pa.array(after - base)], ["first", "after"])
-        lost = np.concatenate([[0], np.cumsum(gone)])[bounds]
+        lost = np.concatenate([[0], np.cumsum(after - first)])[cut]
         columns = [
             ids,
             pa.array(np.diff(bounds)),
@@ -141,7 +137,7 @@ def remove_repeated_strings(
 
     blocks = fp.in_blocks(docs, id_column, text_column)
     answers = fp.exchange(blocks, sampled, step=0, narrow=True)
-    answers = answers.unionByName(fp.exchange(blocks, spanned, step=1, answers=answers))
+    answers = answers.unionByName(fp.exchange(blocks, spanned, step=1, answers=answers, fewer=8))
     answers = answers.unionByName(fp.exchange(blocks, merged, step=2, answers=answers))
     kind = docs.schema[id_column].dataType.simpleString()
     schema = f"`{id_column}` {kind}, n_bytes long, n_removed long, removed array<struct<first:long,after:long>>, kept binary"
