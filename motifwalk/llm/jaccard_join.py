@@ -58,39 +58,83 @@ def needed(n, percent: int):
     return -(-n * percent // 100)
 
 
+class _Sets:
+    """The shingle sets of a block's documents, and what earlier steps found out about them."""
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, words: int, percent: int, heard: dict[int, np.ndarray]):
+        self.values, self.cut = shingles(data, bounds, words)
+        self.n, self.percent, self.heard = np.diff(self.cut), percent, heard
+        totals = tb.prefix_hashes(self.values), tb.prefix_hashes(tb.mix(self.values ^ np.uint64(tb.BASE)))
+        self.names = np.column_stack([tb.range_hashes(t, self.cut[:-1], self.cut[1:]) for t in totals])
+
+    def near(self) -> np.ndarray:
+        """Documents with so many shingles that occur in others that there may be a similar one."""
+        shared = np.concatenate([[0], np.cumsum(fp.repeated(self.values, self.heard.get(0)))])
+        return (self.n > 0) & (np.diff(shared[self.cut]) >= needed(self.n, self.percent))
+
+    def leading(self) -> np.ndarray:
+        """Near documents that are the first of the block with their set."""
+        near = np.flatnonzero(self.near())
+        return near[np.sort(np.unique(self.names[near, 0], return_index=True)[1])]
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The leading documents that speak for their sets in the whole corpus, and which shingles are theirs."""
+        leading = self.leading()
+        own = np.zeros(len(self.n), bool)
+        if len(leading):
+            own[leading] = self.heard[1][np.unique(self.names[leading, 0], return_inverse=True)[1]] != fp.LATER
+        return own, np.repeat(own, self.n)
+
+
 def _document_sets(docs: DataFrame, id_column: str, text_column: str, words: int, percent: int) -> DataFrame:
-    """_id, n, _set (a fingerprint of the set), near (may have links) and, of near ones, _shingles once in each block."""
+    """_id, n, _set (a fingerprint of the set), near (may have copies or links), and _shingles.
+
+    The last are the shingles that occur in other sets too, once for each set
+    that has enough of them for a link to another set, else null.
+    """
 
-    def prints_of(data, bounds, heard):
+    def sets(data, bounds, heard):
+        return _Sets(data, bounds, words, percent, heard)
+
+    def all_shingles(data, bounds, heard):
         return np.unique(shingles(data, bounds, words)[0])
 
+    def names(data, bounds, heard):
+        found = sets(data, bounds, heard)
+        return np.unique(found.names[found.leading(), 0])
+
+    def distinct_shingles(data, bounds, heard):
+        found = sets(data, bounds, heard)
+        return np.unique(found.values[found.distinct()[1]])
+
     def rows_of(ids, data, bounds, heard):
-        sets, cut = shingles(data, bounds, words)
-        shared = np.concatenate([[0], np.cumsum(fp.repeated(sets, heard.get(0)))])
-        n = np.diff(cut)
-        near = (n > 0) & (np.diff(shared[cut]) >= needed(n, percent))
-        totals = tb.prefix_hashes(sets), tb.prefix_hashes(tb.mix(sets ^ np.uint64(tb.BASE)))
-        names = np.column_stack([tb.range_hashes(t, cut[:-1], cut[1:]) for t in totals])
-        first = np.zeros(len(n), bool)
-        first[np.unique(names, axis=0, return_index=True)[1]] = True
-        sent = near & first
-        values = pa.array(sets[np.repeat(sent, n)].view(np.int64))
+        found = sets(data, bounds, heard)
+        own, theirs = found.distinct()
+        shared = np.zeros(len(found.values), bool)
+        shared[theirs] = fp.repeated(found.values[theirs], heard.get(2))
+        counts = np.diff(np.concatenate([[0], np.cumsum(shared)])[found.cut])
+        sent = own & (counts >= needed(found.n, percent))
         lists = pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(np.where(sent, n, 0))]).astype(np.int32)), values, mask=pa.array(~sent)
+            pa.array(np.concatenate([[0], np.cumsum(np.where(sent, counts, 0))]).astype(np.int32)),
+            pa.array(found.values[shared & np.repeat(sent, found.n)].view(np.int64)),
+            mask=pa.array(~sent),
         )
-        raw = tb.strings(np.ascontiguousarray(names).view(np.uint8).ravel(), np.arange(len(n) + 1) * 16, pa.binary())
-        return pa.table([ids, pa.array(n), raw, pa.array(near), lists], names=["_id", "n", "_set", "near", "_shingles"])
+        raw = np.ascontiguousarray(found.names).view(np.uint8).ravel()
+        names = tb.strings(raw, np.arange(len(own) + 1) * 16, pa.binary())
+        columns = [ids, pa.array(found.n), names, pa.array(found.near()), lists]
+        return pa.table(columns, names=["_id", "n", "_set", "near", "_shingles"])
 
     blocks = fp.in_blocks(docs, id_column, text_column)
+    answers = fp.exchange(blocks, all_shingles, step=0, narrow=True)
+    answers = answers.unionByName(fp.exchange(blocks, names, step=1, answers=answers, fewer=8))
+    answers = answers.unionByName(fp.exchange(blocks, distinct_shingles, step=2, answers=answers, narrow=True, fewer=2))
     kind = docs.schema[id_column].dataType.simpleString()
-    answers = fp.exchange(blocks, prints_of, narrow=True)
     return fp.finish(blocks, answers, rows_of, f"_id {kind}, n long, _set binary, near boolean, _shingles array<long>")
 
 
 def _classes(near: DataFrame, percent: int) -> DataFrame:
     """Distinct sets that may have links: _set, n and rare, the shingles that occur in other sets too, rarest first."""
-    sets = near.groupBy("_set").agg(F.max("n").alias("n"), F.first("_shingles", ignorenulls=True).alias("_shingles"))
-    single = sets.select("_set", "n", F.explode("_shingles").alias("_shingle"))
+    single = near.where("_shingles is not null").select("_set", "n", F.explode("_shingles").alias("_shingle"))
     counts = single.groupBy("_shingle").agg(F.count("*").alias("_count")).where("_count > 1")
     shared = single.join(counts, "_shingle").groupBy("_set", "n")
     ordered = shared.agg(F.sort_array(F.collect_list(F.struct("_count", "_shingle"))).alias("_rare"))

@@ -7,7 +7,17 @@ from pyspark.sql import DataFrame
 from motifwalk.sources.tables import work_root
 
 
+#: Spark then deletes a query's shuffle files when it ends, not when the driver happens to collect garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame) -> DataFrame:
-    """df, computed once and kept in the session's checkpoint folder."""
+    """df, computed once and kept in the session's checkpoint folder; its shuffle files go."""
+    conf = df.sparkSession.conf
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        conf.set(CLEANUP, before)
