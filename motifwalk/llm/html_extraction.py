@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 #: A branch goes if its importance, from 0 to 1, is below this on at least so many different articles.
 LEAST_IMPORTANCE, LEAST_ARTICLES = 0.2, 4
+#: Parts into which the pages of each host are dealt, so that a large host keeps many tasks busy.
+HOST_PARTS = 64
 
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))|([^\s=/\"']+)")
@@ -200,7 +202,9 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
         *[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(keep)],
         F.when(host != "", host).alias("_host"),
         F.col(f"`{html_column}`").alias("_html"),
+        F.pmod(F.xxhash64(f"`{url_column}`", f"`{html_column}`"), F.lit(HOST_PARTS)).cast("int").alias("_part"),
     )
     shared = site_boilerplate(rows.where("_host is not null"))
-    joined = rows.join(shared, "_host", "left")
+    shared = shared.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    joined = rows.join(shared, ["_host", "_part"], "left")
     return joined.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(keep)], main_text(F.col("_html"), F.col("_shared")).alias("text"))
