@@ -125,9 +125,11 @@ class Templates:
             self.seen[at][keys >> np.uint32(16)] = True
 
     def candidates(self, hashes: np.ndarray) -> np.ndarray:
-        """Rows of (template, window) that agree in a band."""
+        """Rows of (template, window) that agree in a band; the last windows run over the end of the text."""
         found = [np.empty((0, 2), np.int64)]
-        for band, size, key in _bands(hashes, self.sizes):
+        beyond = np.full(max(self.sizes, default=1) - 1, hashes[-1] if len(hashes) else 0, np.uint64)
+        for band, size, key in _bands(np.append(hashes, beyond), self.sizes) if len(hashes) else ():
+            key = key[: len(hashes)]
             keys, of = self.bands[band, size]
             some = np.flatnonzero(self.seen[band, size][key >> np.uint32(16)])
             for own, template in zip(keys, of):

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CURVES, PLANE_DIMS, BITS = 16, 8, 7
-RANGES, BESIDE = 24, 1
+#: A range never holds fewer rows than ten for each neighbour wanted, so small tables have fewer ranges.
+RANGES, BESIDE, ROWS_PER_NEIGHBOUR = 24, 1, 10
 FIT_ROWS = 20_000
 CELL_ROWS = 20_000
 
@@ -50,7 +51,7 @@ def hilbert_keys(places: np.ndarray, bits: int) -> np.ndarray:
 class Curves:
     """Curves whose ranges hold equally many of the vectors in a sample."""
 
-    def __init__(self, sample: np.ndarray, longest: float, seed: int):
+    def __init__(self, sample: np.ndarray, longest: float, ranges: int, seed: int):
         rng = np.random.default_rng(seed)
         self.longest, dims = longest, sample.shape[1] + 1
         self.planes = [np.linalg.qr(rng.normal(size=(dims, min(PLANE_DIMS, dims))))[0] for _ in range(CURVES)]
@@ -59,7 +60,7 @@ class Curves:
         spread = [points @ plane for plane in self.planes]
         self.low = [p.min(0) for p in spread]
         self.width = [np.maximum(p.max(0) - p.min(0), 1e-9) for p in spread]
-        cuts = np.arange(1, RANGES) / RANGES
+        cuts = np.arange(1, ranges) / ranges
         self.cuts = [np.quantile(keys, cuts, method="lower") for keys in self._keys(points, np.arange(len(points)))]
 
     def _level(self, vectors: np.ndarray) -> np.ndarray:
@@ -67,9 +68,9 @@ class Curves:
 
     def _keys(self, points: np.ndarray, ties: np.ndarray) -> Iterator[np.ndarray]:
         """Keys along each curve; low bits from ties spread equal vectors over ranges."""
-        for plane, shift, low, width in zip(self.planes, self.shifts, self.low, self.width):
+        for curve, (plane, shift, low, width) in enumerate(zip(self.planes, self.shifts, self.low, self.width)):
             places = np.clip(((points @ plane - low) / width + shift) / 2, 0, 1 - 2.0**-BITS)
-            yield hilbert_keys((places * (1 << BITS)).astype(np.int64), BITS) << 6 | (ties & 63)
+            yield hilbert_keys((places * (1 << BITS)).astype(np.int64), BITS) << 6 | ((ties + 7919 * curve) * 0x9E3779B1 >> 7 & 63)
 
     def ranges(self, vectors: np.ndarray, ids: np.ndarray, query: bool) -> list[np.ndarray]:
         if query:
@@ -77,7 +78,7 @@ class Curves:
             points = np.column_stack([vectors / norms * self.longest, np.zeros(len(vectors))])
         else:
             points = self._level(vectors)
-        return [np.searchsorted(cut, keys, "right") for cut, keys in zip(self.cuts, self._keys(points, ids * 0x9E3779B1 >> 7))]
+        return [np.searchsorted(cut, keys, "right") for cut, keys in zip(self.cuts, self._keys(points, ids))]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -131,8 +132,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
         return spark.createDataFrame([], empty)
     rows = rows.where(F.size(vector) == facts[0])
     sample = rows.orderBy(F.xxhash64("_id"), "_id").select("_vector").limit(FIT_ROWS).toArrow()
-    curves = Curves(_matrix(sample["_vector"].combine_chunks()), facts[3], seed)
-    parts, query_parts = (1 + n * share // (RANGES * CELL_ROWS) for n, share in ((facts[1], 1), (facts[2], 1 + 2 * BESIDE)))
+    ranges = min(RANGES, max(1, facts[1] // (ROWS_PER_NEIGHBOUR * k)))
+    curves = Curves(_matrix(sample["_vector"].combine_chunks()), facts[3], ranges, seed)
+    parts, query_parts = (1 + n * share // (ranges * CELL_ROWS) for n, share in ((facts[1], 1), (facts[2], 1 + 2 * BESIDE)))
 
     def cells(asks: bool):
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,10 +142,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
                 ids = batch.column(0).to_numpy()
                 for curve, own in enumerate(curves.ranges(_matrix(batch.column(1)), ids, asks)):
                     for beside in range(-BESIDE, BESIDE + 1) if asks else [0]:
-                        at = np.flatnonzero((own + beside >= 0) & (own + beside < RANGES))
+                        at = np.flatnonzero((own + beside >= 0) & (own + beside < ranges))
                         for copy in range(parts if asks else query_parts):
                             part, query_part = (copy, ids[at] % query_parts) if asks else (ids[at] % parts, copy)
-                            cell = ((curve * RANGES + own[at] + beside) * parts + part) * query_parts + query_part
+                            cell = ((curve * ranges + own[at] + beside) * parts + part) * query_parts + query_part
                             some = batch.take(pa.array(at))
                             yield pa.RecordBatch.from_arrays(
                                 [pa.array(cell), some.column(0), some.column(1), pa.array(np.full(len(at), asks))], ["_cell", "_id", "_vector", "_query"]
