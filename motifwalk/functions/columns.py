@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # Characters an edge-list line is trimmed of: space, tab, carriage return, line feed.
-LINE_TRIM_REGEX = r"^[ \t\r\n]+|[ \t\r\n]+$"
+LINE_TRIM_REGEX = r"^[ \t\r\n]+|[ \t\r\n]+\z"
 # Unicode white space around handles and names.
 UNICODE_TRIM_REGEX = r"(?U)^\s+|\s+$"
 

@@ -5,13 +5,11 @@ by an equi-join on ``(src, idx) = (v, r)``. That keeps every step a plain
 hash or sort-merge join, touches one adjacency row per walk and never carries
 a neighbour list on a walk row.
 
-Indexing is skew-safe. Neighbours of an ordinary vertex are numbered in
-ascending id order. A *hot* vertex, one with more than ``hot_degree``
-neighbours, has its neighbours split into ``ceil(d / hot_degree)`` hash
-buckets; each bucket is numbered on its own and shifted by the sizes of the
-buckets before it. So no task ever sorts more than about ``hot_degree`` rows of
-one vertex, and the numbering is still a deterministic bijection onto
-``0 .. d-1``, which is all a uniform draw needs.
+Neighbours are numbered in ascending order of their ids, for every vertex alike.
+Ids are cut into ranges that hold about equally many edges; the neighbours of a
+vertex within one range are numbered on their own and shifted by the sizes of
+the ranges before it. So the edges of a hub are spread over as many tasks as
+there are ranges, and where the ranges are cut doesn't show in the result.
 
 An optional list of ``keys`` columns (for example a snapshot month) holds
 many graphs in one table; every join and grouping carries the keys.
@@ -26,7 +24,7 @@ from pyspark.sql import functions as F
 
 from motifwalk.operators.edges import distinct_pairs, undirected_pairs
 
-DEFAULT_HOT_DEGREE = 100_000
+NEIGHBOR_RANGES = 64
 DISTINCT_MODES = ("siblings", "all")
 
 
@@ -69,32 +67,19 @@ def key_endpoints(edges: DataFrame, keys=()) -> DataFrame:
     return edges.select(*keys, F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
-def index_neighbors(pairs: DataFrame, degrees: DataFrame, keys=(), hot_degree: int = DEFAULT_HOT_DEGREE) -> DataFrame:
-    """``(keys, src, idx, dst)`` with ``idx`` a bijection onto ``0 .. degree-1`` per source.
-
-    ``degrees`` has ``(keys, id, degree)``. Ordinary vertices are numbered by
-    ascending neighbour id; hot vertices bucket by neighbour hash first.
-    """
+def index_neighbors(pairs: DataFrame, keys=(), ranges: int = NEIGHBOR_RANGES) -> DataFrame:
+    """``(keys, src, idx, dst)`` with ``idx`` the rank of ``dst``, from 0, among the neighbours of ``src``."""
     keys = list(keys)
-    hot = int(hot_degree)
-    deg = degrees.select(*keys, F.col("id").alias("src"), F.col("degree").alias("_d"))
-    tagged = pairs.select(*keys, "src", "dst").join(deg, keys + ["src"])
-    n_buckets = F.ceil(F.col("_d") / F.lit(hot))
-    tagged = tagged.withColumn(
-        "_b", F.when(F.col("_d") > F.lit(hot), F.pmod(F.xxhash64("dst"), n_buckets)).otherwise(F.lit(0)).cast("bigint")
-    )
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys, "src", "_b").orderBy("dst")) - F.lit(1)
-    )
-    cold = local.where(F.col("_d") <= F.lit(hot)).select(*keys, "src", F.col("_local").cast("bigint").alias("idx"), "dst")
-    hot_rows = local.where(F.col("_d") > F.lit(hot))
-    sizes = hot_rows.groupBy(*keys, "src", "_b").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(*keys, "src").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    warm = hot_rows.join(offsets, keys + ["src", "_b"]).select(
-        *keys, "src", (F.col("_off") + F.col("_local")).cast("bigint").alias("idx"), "dst"
-    )
-    return cold.unionByName(warm)
+    shares = [i / ranges for i in range(1, ranges)] or [0.5]
+    cuts = pairs.agg(F.percentile_approx("dst", shares).alias("_cuts"))
+    below = F.size(F.filter("_cuts", lambda cut: cut < F.col("dst"))) if ranges > 1 else F.lit(0)
+    tagged = pairs.select(*keys, "src", "dst").crossJoin(F.broadcast(cuts)).select(*keys, "src", "dst", below.alias("_range"))
+    within = Window.partitionBy(*keys, "src", "_range").orderBy("dst")
+    ranked = tagged.withColumn("_rank", F.row_number().over(within) - 1)
+    before = Window.partitionBy(*keys, "src").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranked.groupBy(*keys, "src", "_range").agg(F.count("*").alias("_n"))
+    shifts = sizes.select(*keys, "src", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return ranked.join(shifts, [*keys, "src", "_range"]).select(*keys, "src", (F.col("_before") + F.col("_rank")).alias("idx"), "dst")
 
 
 @dataclass
@@ -121,11 +106,13 @@ def build_walk_graph(
     directed: bool = False,
     distinct: str = "siblings",
     keys=(),
-    hot_degree: int = DEFAULT_HOT_DEGREE,
+    vertices: DataFrame | None = None,
+    ranges: int = NEIGHBOR_RANGES,
 ) -> WalkGraph:
     """Prepare ``edges`` (``keys, src, dst``, duplicates allowed) for walks.
 
-    The vertex population is every endpoint of ``edges``, so sinks and vertices
+    The vertex population is every endpoint of ``edges`` and every row of
+    ``vertices`` (``keys, id``), if given. So sinks, isolated vertices and those
     seen only in self-loops count towards ``N`` and start walks that fail.
     """
     keys = tuple(keys)
@@ -133,12 +120,15 @@ def build_walk_graph(
     mode = check_mode(distinct)
     pairs = mode_pairs(edges, directed, mode, keys)
     out_deg = pairs.groupBy(*k, F.col("src").alias("id")).agg(F.count("*").alias("degree"))
+    population = key_endpoints(edges, keys)
+    if vertices is not None:
+        population = population.unionByName(vertices.select(*k, F.col("id").cast("bigint"))).distinct()
     vertices = (
-        key_endpoints(edges, keys)
+        population
         .join(out_deg, k + ["id"], "left")
         .select(*k, "id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"))
     )
-    indexed = index_neighbors(pairs, out_deg, keys, hot_degree)
+    indexed = index_neighbors(pairs, keys, ranges)
     dst_deg = vertices.select(*k, F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
     adjacency = indexed.join(dst_deg, k + ["dst"])
     sizes = vertices.groupBy(*k).agg(F.count("*").alias("n_vertices"))

@@ -1,96 +1,64 @@
 """Keyed upserts into parquet tables.
 
-A table is a parquet folder partitioned by a ``_part`` column (a hash bucket
-of the key unless the caller names one). An upsert reads only the partitions
-its updates touch, combines old and new rows per key by an ordering (the
-greatest or least wins), checkpoints the result to cut the read from the
-write, and overwrites just those partitions. Applying the same updates twice
-leaves the same table, which is what makes streaming batches safe to replay.
+A table is a folder of versions, ``v0000000001`` and so on. An upsert reads the
+latest complete version, combines old and new rows per key by an ordering (the
+greatest or least wins) and writes the next one. A stop in between leaves an
+incomplete version that nobody reads and the next upsert replaces. Results that
+were read before stay readable. Applying the same updates twice leaves the same
+rows, which is what makes streaming batches safe to replay.
+
+Old versions are never deleted here; whoever owns the folder may remove all but
+the latest.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PART = "_part"
+
+def _latest(spark: SparkSession, path: str) -> int:
+    """The number of the latest complete version; 0 if there is none."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/v*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return max((int(mark.getPath().getParent().getName()[1:]) for mark in found or ()), default=0)
+
+
+def _version(path: str, number: int) -> str:
+    return f"{path}/v{number:010d}"
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def with_partition(df: DataFrame, keys, buckets: int, part_col: str | None = None) -> DataFrame:
-    # A letter prefix keeps partition values strings when the folder is read back.
-    if part_col is not None:
-        return df.withColumn(PART, F.concat(F.lit("p"), F.col(part_col).cast("string")))
-    return df.withColumn(PART, F.concat(F.lit("b"), F.pmod(F.xxhash64(*keys), F.lit(int(buckets))).cast("string")))
-
-
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(path)
-    )
-
-
-def upsert(
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    order: list[str],
-    pick: str = "max",
-    buckets: int = 16,
-    part_col: str | None = None,
-) -> None:
+    """The latest version of the table at ``path``, or None before its first upsert."""
+    latest = _latest(spark, path)
+    return spark.read.parquet(_version(path, latest)) if latest else None
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """df, written as the next version of the table at ``path``."""
+    target = _version(path, _latest(df.sparkSession, path) + 1)
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def upsert(updates: DataFrame, path: str, keys: list[str], order: list[str], pick: str = "max") -> None:
     """Merge ``updates`` into the table at ``path``: per key, keep the row whose
     ``order`` columns are greatest (``pick='max'``) or least (``'min'``)."""
-    spark = updates.sparkSession
-    values = [c for c in updates.columns if c not in keys and c not in order and c != PART]
-    new = with_partition(updates, keys, buckets, part_col)
-    existing = read_or_none(spark, path)
-    if existing is not None:
-        touched = new.select(PART).distinct()
-        old = existing.join(F.broadcast(touched), PART, "left_semi").select(*new.columns)
-        combined = old.unionByName(new)
-    else:
-        combined = new
-    ordered = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])
-    agg = F.max(ordered) if pick == "max" else F.min(ordered)
-    merged = combined.groupBy(*keys, PART).agg(agg.alias("_w")).select(
-        *keys, *[F.col(f"_w.{c}").alias(c) for c in order + values], PART
-    )
-    _write_partitions(merged.checkpoint(eager=True), path)
-
-
-def replace_keys(new_rows: DataFrame, touched: DataFrame, path: str, keys: list[str], buckets: int = 16) -> None:
+    existing = read_or_none(updates.sparkSession, path)
+    rows = updates if existing is None else existing.select(*updates.columns).unionByName(updates)
+    values = [c for c in updates.columns if c not in keys and c not in order]
+    best = (F.max if pick == "max" else F.min)(F.struct(*order, *values))
+    merged = rows.groupBy(*keys).agg(best.alias("_w"))
+    write_version(merged.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + values]), path)
+
+
+def replace_keys(new_rows: DataFrame, touched: DataFrame, path: str, keys: list[str]) -> None:
     """Replace every row whose key is in ``touched`` by the rows of ``new_rows``.
 
     Keys in ``touched`` without a new row are removed.
     """
-    spark = new_rows.sparkSession
-    new = with_partition(new_rows, keys, buckets)
-    gone = with_partition(touched.select(*keys).distinct(), keys, buckets)
-    existing = read_or_none(spark, path)
+    existing = read_or_none(new_rows.sparkSession, path)
     if existing is not None:
-        parts = gone.select(PART).unionByName(new.select(PART)).distinct()
-        old = (
-            existing.join(F.broadcast(parts), PART, "left_semi")
-            .join(gone.drop(PART), keys, "left_anti")
-            .select(*new.columns)
-        )
-        result = old.unionByName(new)
-    else:
-        result = new
-    _write_partitions(result.checkpoint(eager=True), path)
-
-
-def read_table_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-    df = read_or_none(spark, path)
-    return None if df is None else df.select(*columns)
+        kept = existing.join(touched.select(*keys).distinct(), keys, "left_anti")
+        new_rows = kept.select(*new_rows.columns).unionByName(new_rows)
+    write_version(new_rows, path)

@@ -83,29 +83,34 @@ def draw(walks: DataFrame, graph: WalkGraph, parent: int, child: int, sibling: i
     r = F.when(F.col("ok"), F.pmod(h, d - F.lit(sibling)))
     idx_col = f"_i{child}"
     walks = walks.withColumn(idx_col, shifted_rank(r, [F.col(c) for c in earlier]).cast("bigint"))
+    keys = [f"_k{n}" for n in range(len(k))]
     adj = graph.adjacency.select(
-        *k,
-        F.col("src").alias(f"_p{child}"),
-        F.col("idx").alias(idx_col),
+        *[F.col(c).alias(n) for c, n in zip(k, keys)],
+        F.col("src").alias("_at"),
+        F.col("idx").alias("_nth"),
         F.col("dst").alias(f"s{child}"),
         F.col("dst_degree").alias(f"d{child}"),
     )
-    joined = walks.join(adj.withColumnRenamed(f"_p{child}", f"s{parent}"), k + [f"s{parent}", idx_col], "left")
-    return joined
+    # A failed walk looks for neighbour -1 of its start: it finds none, and failed walks stay spread.
+    here = F.coalesce(F.col(f"s{parent}"), F.col("s0")) == F.col("_at")
+    found = here & (F.coalesce(F.col(idx_col), F.lit(-1)) == F.col("_nth"))
+    for c, n in zip(k, keys):
+        found = found & (F.col(c) == F.col(n))
+    return walks.join(adj, found, "left").drop("_at", "_nth", *keys)
 
 
 def closing_check(walks: DataFrame, graph: WalkGraph, a: int, b: int) -> DataFrame:
-    """Keep ``ok`` only where the edge ``s{a} -> s{b}`` exists."""
+    """Keep ``ok`` only where the edge ``s{a} -> s{b}`` exists; failed walks stay failed, and spread by their start."""
     k = list(graph.keys)
-    hit = f"_hit{a}_{b}"
-    edges = graph.pairs.select(*k, F.col("src").alias(f"s{a}"), F.col("dst").alias(f"_c{b}"), F.lit(True).alias(hit))
-    if a == b:
-        edges = edges.where(F.col(f"s{a}") == F.col(f"_c{b}")).drop(f"_c{b}")
-        joined = walks.join(edges, k + [f"s{a}"], "left")
-    else:
-        edges = edges.withColumnRenamed(f"_c{b}", f"s{b}")
-        joined = walks.join(edges, k + [f"s{a}", f"s{b}"], "left")
-    return joined.withColumn("ok", F.col("ok") & F.coalesce(F.col(hit), F.lit(False))).drop(hit)
+    keys = [f"_k{n}" for n in range(len(k))]
+    edges = graph.pairs.select(*[F.col(c).alias(n) for c, n in zip(k, keys)], F.col("src").alias("_from"), F.col("dst").alias("_to"))
+    found = F.lit(True)
+    for slot, end in ((a, "_from"), (b, "_to")):
+        found = found & (F.coalesce(F.col(f"s{slot}"), F.col("s0")) == F.col(end))
+    for c, n in zip(k, keys):
+        found = found & (F.col(c) == F.col(n))
+    joined = walks.join(edges, found, "left")
+    return joined.withColumn("ok", F.col("ok") & F.col("_from").isNotNull()).drop("_from", "_to", *keys)
 
 
 def no_revisit(walks: DataFrame, slot: int, bound: list[int]) -> DataFrame:

@@ -37,7 +37,20 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a parquet table, whether it is one file or a folder of part files; a missing one is an error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if status.isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
 def output_path(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder for ``job`` applied to ``source``, so a rerun overwrites it."""
+    """Folder for ``job`` applied to ``source``; the same in every session, so that a job finds its earlier work."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     key = hashlib.md5(source.encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark).rstrip('/')}/motifwalk/{job}/{key}"
+    return f"{shared.rstrip('/')}/motifwalk/{job}/{key}"

@@ -18,6 +18,7 @@ from motifwalk.functions.columns import utc_day
 from motifwalk.operators.changes import STATE_COLUMNS, last_events, present_edges
 from motifwalk.operators.tables import read_or_none, replace_keys, upsert
 from motifwalk.sources.change_feed import clean_change_feed, quarantined_events
+from motifwalk.sources.tables import stream_table
 
 FEED_SCHEMA = (
     "event_id bigint, src bigint, dst bigint, op string, attr double, "
@@ -25,15 +26,9 @@ FEED_SCHEMA = (
 )
 
 
-def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                     file_filter: str | None = None) -> DataFrame:
-    """Stream the parquet files of folder ``source`` (optionally only those matching ``file_filter``)."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source)
+def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the change feed at ``source``, a parquet file or a folder of them."""
+    return stream_table(spark, source, FEED_SCHEMA, max_files_per_trigger)
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -63,7 +58,7 @@ def edge_state(spark: SparkSession, state_path: str) -> DataFrame:
     return present_edges(df.select(*STATE_COLUMNS))
 
 
-def stream_merge_change_feed(spark: SparkSession, source: str, out_dir: str, file_filter: str | None = None,
+def stream_merge_change_feed(spark: SparkSession, source: str, out_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the current edge table from the feed; returns the present edges."""
     state, quarantine = f"{out_dir}/edge_state", f"{out_dir}/quarantine"
@@ -71,11 +66,11 @@ def stream_merge_change_feed(spark: SparkSession, source: str, out_dir: str, fil
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_feed_batch(batch, state, quarantine)
 
-    run_to_end(read_feed_stream(spark, source, max_files_per_trigger, file_filter), handle, f"{out_dir}/_progress")
+    run_to_end(read_feed_stream(spark, source, max_files_per_trigger), handle, f"{out_dir}/_progress")
     return edge_state(spark, state)
 
 
-def stream_out_degrees(spark: SparkSession, source: str, out_dir: str, file_filter: str | None = None,
+def stream_out_degrees(spark: SparkSession, source: str, out_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep every vertex's current out-degree up to date from the feed.
 
@@ -87,7 +82,7 @@ def stream_out_degrees(spark: SparkSession, source: str, out_dir: str, file_filt
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_feed_batch(batch, state)
         touched = clean_change_feed(batch).select(F.col("src").alias("id")).distinct()
-        current = spark.read.parquet(state).where(F.col("op") == "add")
+        current = read_or_none(spark, state).where(F.col("op") == "add")
         counts = (
             current.select(F.col("src").alias("id"))
             .join(touched, "id", "left_semi")
@@ -96,19 +91,18 @@ def stream_out_degrees(spark: SparkSession, source: str, out_dir: str, file_filt
         )
         replace_keys(counts, touched, degrees, ["id"])
 
-    run_to_end(read_feed_stream(spark, source, max_files_per_trigger, file_filter), handle, f"{out_dir}/_progress")
+    run_to_end(read_feed_stream(spark, source, max_files_per_trigger), handle, f"{out_dir}/_progress")
     df = read_or_none(spark, degrees)
     if df is None:
         return spark.createDataFrame([], "id bigint, out_degree bigint")
     return df.select("id", F.col("out_degree").cast("bigint"))
 
 
-def stream_daily_activity(spark: SparkSession, source: str, out_dir: str, file_filter: str | None = None,
+def stream_daily_activity(spark: SparkSession, source: str, out_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Adds, removes and distinct edges touched per UTC day of event time.
 
-    Clean events are upserted by ``event_id`` into an event table partitioned
-    by day, so redeliveries collapse however far apart they arrive. Each batch
+    Clean events are upserted by ``event_id`` into an event table, so redeliveries collapse however far apart they arrive. Each batch
     then recounts only the days it touched (late events touch old days) and
     replaces those rows of the daily table.
     """
@@ -117,10 +111,9 @@ def stream_daily_activity(spark: SparkSession, source: str, out_dir: str, file_f
     def handle(batch: DataFrame, batch_id: int) -> None:
         clean = clean_change_feed(batch).withColumn("day", utc_day(F.col("event_time")))
         upsert(clean.select("event_id", "day", "src", "dst", "op", "ingest_time"), events,
-               ["event_id"], ["ingest_time"], part_col="day")
+               ["event_id"], ["ingest_time"])
         days = clean.select("day").distinct()
-        parts = days.select(F.concat(F.lit("p"), F.col("day").cast("string")).alias("_part"))
-        stored = spark.read.parquet(events).join(F.broadcast(parts), "_part", "left_semi")
+        stored = read_or_none(spark, events).join(days, "day", "left_semi")
         counts = stored.groupBy("day").agg(
             F.sum((F.col("op") == "add").cast("int")).cast("bigint").alias("adds"),
             F.sum((F.col("op") == "remove").cast("int")).cast("bigint").alias("removes"),
@@ -128,7 +121,7 @@ def stream_daily_activity(spark: SparkSession, source: str, out_dir: str, file_f
         )
         replace_keys(counts, days, daily, ["day"])
 
-    run_to_end(read_feed_stream(spark, source, max_files_per_trigger, file_filter), handle, f"{out_dir}/_progress")
+    run_to_end(read_feed_stream(spark, source, max_files_per_trigger), handle, f"{out_dir}/_progress")
     df = read_or_none(spark, daily)
     if df is None:
         return spark.createDataFrame([], "day date, adds bigint, removes bigint, edges bigint")

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motifwalk.operators.tables import read_or_none, upsert
+from motifwalk.operators.tables import read_or_none, upsert, write_version
+from motifwalk.sources.tables import stream_table
 
 OBSERVATION_SCHEMA = "src bigint, dst bigint, attr double, seen_at timestamp"
 
@@ -27,16 +28,11 @@ def first_sightings(batch: DataFrame) -> DataFrame:
     )
 
 
-def stream_dedupe_edges(spark: SparkSession, source: str, out_dir: str, file_filter: str | None = None,
+def stream_dedupe_edges(spark: SparkSession, source: str, out_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream observations from the parquet files of folder ``source`` into a de-duplicated edge table."""
+    """Stream observations from ``source``, a parquet file or a folder of them, into a de-duplicated edge table."""
     table, emitted = f"{out_dir}/edges", f"{out_dir}/emitted"
-    reader = spark.readStream.schema(OBSERVATION_SCHEMA)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(source)
+    stream = stream_table(spark, source, OBSERVATION_SCHEMA, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = first_sightings(batch)
@@ -45,7 +41,7 @@ def stream_dedupe_edges(spark: SparkSession, source: str, out_dir: str, file_fil
             # A replayed batch keeps the emissions it made the first time.
             existing = read_or_none(spark, table)
             fresh = firsts if existing is None else firsts.join(existing.select("src", "dst"), ["src", "dst"], "left_anti")
-            fresh.write.mode("overwrite").parquet(log)
+            write_version(fresh, log)
         upsert(firsts, table, ["src", "dst"], ["first_seen", "attr_missing", "attr"], pick="min")
 
     query = (

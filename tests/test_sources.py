@@ -78,3 +78,11 @@ def test_partition_edges_keeps_rows_and_colocates(spark):
     out = E.partition_edges(df, 4).withColumn("p", F.spark_partition_id())
     assert out.count() == 10
     assert out.groupBy("src", "dst").agg(F.countDistinct("p").alias("n")).where("n > 1").count() == 0
+
+
+def test_other_line_ends_are_ordinary_characters(spark):
+    # Made-up lines with U+0085, U+2028 and U+2029 as a field of their own and attached to a number.
+    ends = ["\x85", "\u2028", "\u2029"]
+    lines = [f"1 2 {end}" for end in ends] + [f"1 2{end}" for end in ends]
+    rows = classify_lines(spark.createDataFrame(list(enumerate(lines)), "n int, line string")).orderBy("n").collect()
+    assert [r["reason"] for r in rows] == [None] * 3 + ["not_an_integer"] * 3

@@ -4,7 +4,19 @@ import duckdb
 from conftest import bag
 
 from motifwalk.operators.changes import last_events, present_edges
+from motifwalk.operators.tables import read_or_none, upsert
+from motifwalk.plans.change_feed import (
+    daily_link_activity,
+    incremental_degree_update,
+    link_log_merge,
+    link_log_stream_merge,
+    monthly_triangle_estimates,
+    monthly_triangle_totals,
+    streaming_edge_dedupe,
+)
+from motifwalk.plans.dumps import edge_list_ingest, exact_triangle_job
 from motifwalk.sources.change_feed import clean_change_feed
+from motifwalk.sources.tables import output_path
 from motifwalk.streaming.change_feed import stream_daily_activity, stream_merge_change_feed, stream_out_degrees
 from motifwalk.streaming.edge_dedupe import stream_dedupe_edges
 
@@ -80,3 +92,56 @@ def test_stream_dedupe_keeps_earliest_sighting(spark, sf001, tmp_path):
         "group by 1, 2, 3"
     ).fetchall()
     assert bag(out.collect()) == bag(exp)
+
+
+def as_part_files(root, folder, name):
+    """A folder with the table ``name`` as several part files, as jobs on a cluster write it."""
+    split_into_files(os.path.join(root, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"), 3, "all")
+
+
+def test_tables_in_part_files_are_read_whole(spark, sf001, tmp_path):
+    for name in ("link_log", "links"):
+        as_part_files(sf001, str(tmp_path), name)
+    for query in (link_log_stream_merge, incremental_degree_update, daily_link_activity, streaming_edge_dedupe):
+        whole, parts = query(spark, sf001).collect(), query(spark, str(tmp_path)).collect()
+        assert whole and bag(parts) == bag(whole)
+
+
+def test_work_is_found_again_in_another_session(spark, sf001, tmp_path):
+    as_part_files(sf001, str(tmp_path), "link_log")
+    first = link_log_stream_merge(spark, str(tmp_path))
+    other = spark.newSession()
+    assert output_path(other, "job", "source") == output_path(spark, "job", "source")
+    assert bag(link_log_stream_merge(other, str(tmp_path)).collect()) == bag(first.collect())
+
+
+def test_a_write_that_broke_off_loses_nothing(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "k int, t int, v string")
+    upsert(rows, table, ["k"], ["t"])
+    earlier = read_or_none(spark, table)
+    # A made-up incomplete version: its writer stopped before the mark of success.
+    os.makedirs(f"{table}/v0000000002")
+    upsert(spark.createDataFrame([(2, 2, "c"), (3, 1, "d")], rows.schema), table, ["k"], ["t"])
+    assert bag(read_or_none(spark, table).collect()) == bag([(1, 1, "a"), (2, 2, "c"), (3, 1, "d")])
+    assert bag(earlier.collect()) == bag(rows.collect())
+
+
+def test_results_built_before_either_is_read(spark, sf001):
+    triangles, edges = exact_triangle_job(spark, sf001), edge_list_ingest(spark, sf001)
+    assert triangles.count() == 1 and edges.count() > 0
+    merged = [link_log_merge(spark, sf001) for _ in range(2)]
+    assert bag(merged[0].collect()) == bag(merged[1].collect())
+
+
+def test_months_end_with_the_first_instant_of_the_next(spark, tmp_path):
+    # Made-up events: a triangle whose last edge comes exactly at the start of February and goes in April.
+    events = [(1, 1, 2, "add", "2026-01-05 00:00"), (2, 2, 3, "add", "2026-01-06 00:00"), (3, 3, 1, "add", "2026-02-01 00:00")]
+    events += [(4 + i, a, b, "remove", "2026-04-10 00:00") for i, (a, b) in enumerate([(1, 2), (2, 3), (3, 1)])]
+    log = spark.createDataFrame(events, "event_id long, src long, dst long, op string, at string")
+    log = log.selectExpr("event_id", "src", "dst", "op", "1.0D attr", "timestamp(at) event_time", "timestamp(at) ingest_time")
+    log.write.parquet(str(tmp_path / "link_log.parquet"))
+    totals = {r["month"][-2:]: r["triangles"] for r in monthly_triangle_totals(spark, str(tmp_path)).collect()}
+    assert totals == {"01": 1, "02": 1, "03": 1, "04": 0, "05": 0, "06": 0}
+    estimates = {r["month"][-2:]: r["mean"] for r in monthly_triangle_estimates(spark, str(tmp_path), fraction=1.0).collect()}
+    assert len(estimates) == 6 and estimates["01"] > 0 and estimates["04"] == 0

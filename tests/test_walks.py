@@ -34,7 +34,7 @@ def test_stars_are_exact_at_full_rate(spark, seed):
 def test_hot_vertices_index_as_a_bijection(spark):
     pairs = [(0, i) for i in range(1, 40)] + [(i, i + 1) for i in range(1, 39)]
     edges = edges_df(spark, pairs)
-    g = build_walk_graph(edges, hot_degree=5)
+    g = build_walk_graph(edges, ranges=5)
     adj = g.adjacency
     per_src = adj.groupBy("src").agg(F.count("*").alias("n"), F.min("idx").alias("lo"), F.max("idx").alias("hi"),
                                      F.countDistinct("idx").alias("k"))
@@ -44,11 +44,37 @@ def test_hot_vertices_index_as_a_bijection(spark):
     assert all(abs(r["estimate"] - exact) < 1e-9 for r in est)
 
 
-def test_index_is_sorted_for_ordinary_vertices(spark):
-    pairs = spark.createDataFrame([(1, 9), (1, 3), (1, 5), (2, 1)], "src long, dst long")
-    deg = pairs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
-    rows = sorted(index_neighbors(pairs, deg).collect())
-    assert [(r["src"], r["idx"], r["dst"]) for r in rows] == [(1, 0, 3), (1, 1, 5), (1, 2, 9), (2, 0, 1)]
+@pytest.mark.parametrize("ranges", [1, 2, 7, 64])
+def test_neighbours_are_numbered_in_ascending_order(spark, ranges):
+    # A made-up hub with 200 neighbours, and vertices with few.
+    pairs = [(1, 3 * i % 601) for i in range(200)] + [(2, 9), (2, 3), (5, 1)]
+    rows = index_neighbors(spark.createDataFrame(pairs, "src long, dst long"), ranges=ranges).collect()
+    for src in (1, 2, 5):
+        ranked = sorted((r["idx"], r["dst"]) for r in rows if r["src"] == src)
+        assert ranked == list(enumerate(sorted(d for s, d in pairs if s == src)))
+
+
+def test_isolated_vertices_start_walks_that_fail(spark):
+    alone = spark.createDataFrame([(1,), (50,), (51,)], "id long")
+    row = S.estimate_pattern(build_walk_graph(edges_df(spark, DENSE10), vertices=alone), star(2)).collect()[0]
+    assert (row["n_walks"], row["estimate"]) == (12, 430.0)
+
+
+def test_failed_walks_stay_spread(spark):
+    # 2,000 made-up edges into sinks: every second start has no neighbour to go to.
+    graph = build_walk_graph(edges_df(spark, [(i, 10_000 + i) for i in range(2000)]), directed=True)
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    for k, v in plain.items():
+        spark.conf.set(k, v)
+    try:
+        walks = W.run_walks(W.sample_starts(graph, 1.0), graph, [[1], [2], []])
+        assert walks.where("ok").count() == 0
+        sizes = [r["count"] for r in walks.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 4000 and max(sizes) < 2 * 4000 / 8
 
 
 @pytest.mark.parametrize("pattern, mode", [(triangle(), "siblings"), (cycle(4), "all"), ([[1, 2], [3], [3], []], "siblings")])
@@ -142,9 +168,9 @@ def test_walk_plans_stay_in_the_jvm(spark):
 
 def test_per_vertex_wedges_are_exact(spark):
     # A made-up graph with a hub, a self-loop, a repeated edge and a reciprocal pair;
-    # hot_degree=2 sends the hub through the bucketed neighbour index.
+    # two ranges split the hub's neighbours.
     pairs = [(1, 2), (1, 3), (1, 4), (1, 5), (1, 6), (2, 3), (3, 2), (2, 2), (1, 2), (6, 7)]
-    g = build_walk_graph(edges_df(spark, pairs), hot_degree=2)
+    g = build_walk_graph(edges_df(spark, pairs), ranges=2)
     rows = {r["id"]: r for r in S.per_vertex_estimate(g, [[1, 2], [], []], 1.0, 3, 7).collect()}
     neighbours = {}
     for a, b in pairs:
