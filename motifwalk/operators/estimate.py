@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from motifwalk.functions.hashing import sample_threshold
 from motifwalk.functions.patterns import automorphism_count, compile_pattern
 from motifwalk.operators.graph import WalkGraph, check_mode
-from motifwalk.operators.walks import pattern_walks, trial_frame
+from motifwalk.operators.walks import closing_check, draw, no_revisit, pattern_walks, sample_starts, trial_frame
 
 SWEEP_FRACTIONS = tuple(round(0.1 * i, 1) for i in range(1, 11))
 
@@ -46,6 +46,43 @@ def estimate_pattern(graph: WalkGraph, pattern, fraction: float = 1.0, trials: i
     return _per_trial(walks, graph, trials).drop("n_vertices")
 
 
+def cycle_profile(graph: WalkGraph, lengths: range, fraction: float = 1.0, trials: int = 1, seed: int = 42) -> DataFrame:
+    """Estimates of the labelled cycles of each length, all from the same walks.
+
+    A walk goes on for the longest cycle; after ``n - 1`` steps it counts for
+    length ``n`` if an edge leads back to its start. Returns ``length, trial,
+    n_walks, n_successes, estimate``; the last is null when no walk started.
+    """
+    k = list(graph.keys)
+    walks = sample_starts(graph, fraction, trials, seed).withColumn("ok", F.lit(True)).withColumn("_weight", F.lit(1.0))
+    found = []
+    for step in range(1, max(lengths)):
+        walks = walks.withColumn("ok", F.col("ok") & (F.coalesce(f"d{step - 1}", F.lit(0)) > 0))
+        walks = draw(walks, graph, step - 1, step, 0, [], seed).drop(f"_i{step}")
+        if graph.distinct == "all":
+            walks = no_revisit(walks, step, list(range(step)))
+        walks = walks.withColumn("_weight", F.col("_weight") * F.col(f"d{step - 1}"))
+        if step + 1 in lengths:
+            walks = closing_check(walks.withColumn("_open", F.col("ok")), graph, step, 0)
+            weight = F.when(F.col("ok"), F.col("_weight")).otherwise(F.lit(0.0))
+            closed = F.struct(F.lit(step + 1).alias("length"), F.col("ok").alias("ok"), weight.alias("weight"))
+            walks = walks.withColumn(f"_c{step + 1}", closed).withColumn("ok", F.col("_open")).drop("_open")
+            found.append(f"_c{step + 1}")
+    each = walks.select(*k, "trial", F.explode(F.array(*found)).alias("_c")).select(*k, "trial", "_c.*")
+    sums = each.groupBy(*k, "length", "trial").agg(
+        F.count("*").alias("n_walks"), F.sum(F.col("ok").cast("int")).alias("n_successes"), F.sum("weight").alias("total")
+    )
+    frame = trial_frame(graph, trials).withColumn("length", F.explode(F.array(*[F.lit(n) for n in lengths])))
+    return frame.join(sums, [*k, "length", "trial"], "left").select(
+        *k,
+        "length",
+        "trial",
+        F.coalesce("n_walks", F.lit(0)).cast("bigint").alias("n_walks"),
+        F.coalesce("n_successes", F.lit(0)).cast("bigint").alias("n_successes"),
+        F.try_divide(F.col("n_vertices") * F.col("total"), F.col("n_walks")).alias("estimate"),
+    )
+
+
 def repeated_trials(graph: WalkGraph, pattern, fraction: float = 1.0, trials: int = 10, seed: int = 42) -> DataFrame:
     """Independent estimates; a trial that started no walk reports 0.0."""
     est = estimate_pattern(graph, pattern, fraction, trials, seed)

@@ -127,6 +127,38 @@ def estimate_directed(spark: SparkSession, root: str, pattern=None, distinct: st
     return estimate_pattern(spark, root, pattern or triangle(), fraction, True, distinct, trials, seed)
 
 
+def cycle_length_profile(spark: SparkSession, root: str, fraction: float = 1.0, trials: int = 10, seed: int = 42) -> DataFrame:
+    """Estimated cycles of 3 to 6 edges, closed walks (``siblings``) and simple ones (``all``), from shared walks."""
+    profiles = [
+        S.cycle_profile(_graph(spark, root, False, mode), range(3, 7), fraction, trials, seed).select(F.lit(mode).alias("distinct_mode"), "*")
+        for mode in ("siblings", "all")
+    ]
+    return profiles[0].unionByName(profiles[1])
+
+
+def member_network_estimate(spark: SparkSession, root: str, pattern=None, fraction: float = 1.0, trials: int = 10,
+                            seed: int = 42) -> DataFrame:
+    """Estimated matches of a pattern (triangles by default) among all members, those without links included.
+
+    Members without links start walks that fail, so they count in ``n_walks``;
+    ``per_vertex`` is the estimate for each member.
+    """
+    links = _links(spark, root)
+    members = read_table(spark, root, "members").select("id").where("id is not null").distinct()
+    graph = build_walk_graph(links, vertices=members)
+    linked = links.select(F.explode(F.array("src", "dst")).alias("s0")).distinct()
+    alone = W.sample_starts(graph, fraction, trials, seed).join(linked, "s0", "left_anti").groupBy("trial")
+    estimates = S.estimate_pattern(graph, pattern or triangle(), fraction, trials, seed)
+    return estimates.join(alone.agg(F.count("*").alias("_alone")), "trial", "left").crossJoin(graph.sizes).select(
+        "trial",
+        "n_walks",
+        F.coalesce("_alone", F.lit(0)).cast("bigint").alias("n_isolated"),
+        "n_successes",
+        "estimate",
+        (F.col("estimate") / F.col("n_vertices")).alias("per_vertex"),
+    )
+
+
 def repeated_trials(spark: SparkSession, root: str, pattern=None, fraction: float = 1.0, directed: bool = False,
                     distinct: str = "siblings", trials: int = 10, seed: int = 42) -> DataFrame:
     g = _graph(spark, root, directed, distinct)

@@ -7,6 +7,7 @@ from motifwalk.functions.patterns import triangle
 from motifwalk.operators import edges as E
 from motifwalk.operators.exact import exact_pattern_count
 from motifwalk.operators.vertices import vertex_count
+from motifwalk.plans.dumps import canonical_graph_load
 from motifwalk.sources.edge_lines import classify_lines, ingest_edge_lines, read_edge_list, scan_edge_lines
 
 # Made-up edge-list text for the test: a comment, a duplicate, a reciprocal
@@ -86,3 +87,15 @@ def test_other_line_ends_are_ordinary_characters(spark):
     lines = [f"1 2 {end}" for end in ends] + [f"1 2{end}" for end in ends]
     rows = classify_lines(spark.createDataFrame(list(enumerate(lines)), "n int, line string")).orderBy("n").collect()
     assert [r["reason"] for r in rows] == [None] * 3 + ["not_an_integer"] * 3
+
+
+def test_released_lines_load_in_canonical_direction(spark, tmp_path):
+    # Made-up lines: a comment, leading zeros, a sign, a third field and a self-loop.
+    lines = ["# x", "007 3", "+2 -5 z", "4\t4\r", ""]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    table.write.parquet(str(tmp_path / "release_lines.parquet"))
+    got = bag(canonical_graph_load(spark, str(tmp_path)).collect())
+    assert got == bag([(1, 3, 7, 1.0), (2, -5, 2, 1.0), (3, 4, 4, 1.0)])
+    spark.createDataFrame([(9, "1,2")], table.schema).write.mode("append").parquet(str(tmp_path / "release_lines.parquet"))
+    with pytest.raises(PySparkException):
+        canonical_graph_load(spark, str(tmp_path)).collect()

@@ -9,6 +9,7 @@ from motifwalk.functions.patterns import cycle, star, tree6, triangle
 from motifwalk.operators import estimate as S
 from motifwalk.operators import walks as W
 from motifwalk.operators.graph import build_walk_graph, index_neighbors
+from motifwalk.plans.estimates import member_network_estimate
 from motifwalk.plans.order_lines import copurchase_triangle_estimate
 from motifwalk.sources.order_graphs import copurchase_edges
 from motifwalk.sources.tables import read_table
@@ -197,3 +198,30 @@ def test_per_vertex_unsampled_vertices_have_no_estimate(spark):
     assert sum(r["n_walks"] for r in rows) == started
     assert all(r["estimate"] is None for r in rows if r["n_walks"] == 0)
     assert all(r["estimate"] is not None for r in rows if r["n_walks"] > 0)
+
+
+@pytest.mark.parametrize("mode", ["siblings", "all"])
+def test_cycle_profile_matches_exact_counts(spark, mode):
+    graph, trials = build_walk_graph(edges_df(spark, DENSE10), distinct=mode), 150
+    rows = S.cycle_profile(graph, range(3, 6), 1.0, trials, 3).collect()
+    assert len(rows) == 3 * trials and all(r["n_walks"] == 10 for r in rows)
+    links = {(a, b) for p in DENSE10 for a, b in (p, p[::-1])}
+    for n in (3, 4, 5):
+        paths = [(v,) for v in range(1, 11)]
+        for _ in range(n - 1):
+            paths = [(*p, b) for p in paths for a, b in links if a == p[-1] and (mode == "siblings" or b not in p)]
+        exact = sum((p[-1], p[0]) in links for p in paths)
+        own = [r["estimate"] for r in rows if r["length"] == n]
+        mean = sum(own) / trials
+        spread = math.sqrt(sum((x - mean) ** 2 for x in own) / trials)
+        assert abs(mean - exact) <= 4 * spread / math.sqrt(trials)
+
+
+def test_members_without_links_count(spark, tmp_path):
+    # A made-up network: a triangle, and five members of whom two have no links.
+    edges_df(spark, [(1, 2), (2, 3), (3, 1)]).write.parquet(str(tmp_path / "links.parquet"))
+    spark.createDataFrame([(i,) for i in (1, 2, 3, 8, 9, 9)], "id long").write.parquet(str(tmp_path / "members.parquet"))
+    rows = member_network_estimate(spark, str(tmp_path), trials=40).collect()
+    assert all((r["n_walks"], r["n_isolated"]) == (5, 2) for r in rows)
+    assert sum(r["estimate"] for r in rows) / 40 == pytest.approx(6, abs=3)
+    assert all(r["per_vertex"] == pytest.approx(r["estimate"] / 5) for r in rows)
