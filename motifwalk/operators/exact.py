@@ -14,27 +14,26 @@ exact ``decimal(38,0)`` values. Nothing here lists matches one by one:
 - **Stars and trees** reduce to degree sums.
 - **Any other pattern** is counted as a sum of homomorphism counts, one per
   quotient of the pattern (Möbius inversion over the partitions that merge
-  slots which must differ). Each homomorphism count eliminates one pattern
-  vertex at a time: join the factors that mention it, group by the rest, sum
-  the products. Tree-shaped parts cost one pass over the edges; a pattern
-  cycle materialises a table of wedge counts.
+  slots which must differ), see :mod:`motifwalk.operators.homomorphisms`.
+  Tree-shaped parts cost one pass over the edges; cycles are walked from their
+  highest-ranked vertex through lower ones.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
-from functools import reduce
-from itertools import permutations, product
-from math import factorial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motifwalk.functions.columns import falling_exact
-from motifwalk.functions.patterns import compile_pattern, cycle, triangle
+from motifwalk.functions.patterns import compile_pattern
+from motifwalk.functions.quotients import is_plain_cycle, quotient_terms
 from motifwalk.operators.edges import endpoints, simple_edges, undirected_pairs
 from motifwalk.operators.graph import check_mode, mode_pairs
+from motifwalk.operators.homomorphisms import by_rank, homomorphism_count
 
 DEC = "decimal(38,0)"
 
@@ -215,160 +214,34 @@ def tree6_matches(edges: DataFrame) -> DataFrame:
 # General patterns: homomorphism counts with inclusion-exclusion
 
 
-def _set_partitions(items):
-    items = list(items)
-    if not items:
-        yield []
-        return
-    first, rest = items[0], items[1:]
-    for part in _set_partitions(rest):
-        yield [[first]] + part
-        for i in range(len(part)):
-            yield part[:i] + [[first] + part[i]] + part[i + 1:]
-
-
-def _canonical(nodes, edges, loops, min_deg, directed):
-    """Isomorphism-invariant key of a quotient pattern (nodes are few)."""
-    best = None
-    for perm in permutations(range(len(nodes))):
-        m = {n: perm[i] for i, n in enumerate(nodes)}
-        if directed:
-            es = tuple(sorted((m[a], m[b]) for a, b in edges))
-        else:
-            es = tuple(sorted(tuple(sorted((m[a], m[b]))) for a, b in edges))
-        ls = tuple(sorted(m[a] for a in loops))
-        ds = tuple(d for _, d in sorted((m[n], min_deg[n]) for n in nodes))
-        key = (es, ls, ds)
-        if best is None or key < best:
-            best = key
-    return (len(nodes),) + best
-
-
-def quotient_terms(pattern, directed: bool, distinct: str) -> dict:
-    """Map canonical quotient -> Möbius coefficient for the pattern's count."""
-    cp = compile_pattern(pattern)
-    mode = check_mode(distinct)
-    slots = list(cp.slots)
-    groups = [list(g) for g in cp.sibling_groups] if mode == "siblings" else [slots]
-    terms: dict = {}
-    for choice in product(*[list(_set_partitions(g)) for g in groups]):
-        rep = {s: s for s in slots}
-        coef = 1
-        for part in choice:
-            for block in part:
-                r = min(block)
-                for s in block:
-                    rep[s] = r
-                coef *= (-1) ** (len(block) - 1) * factorial(len(block) - 1)
-        q_edges, loops = set(), set()
-        for a, b in cp.edges:
-            ra, rb = rep[a], rep[b]
-            if ra == rb:
-                loops.add(ra)
-            elif directed:
-                q_edges.add((ra, rb))
-            else:
-                q_edges.add((min(ra, rb), max(ra, rb)))
-        if mode == "all" and loops:
-            continue
-        nodes = sorted(set(rep.values()))
-        min_deg = {n: 0 for n in nodes}
-        for s in slots:
-            min_deg[rep[s]] = max(min_deg[rep[s]], cp.min_degree(s))
-        key = _canonical(nodes, q_edges, loops, min_deg, directed)
-        terms[key] = terms.get(key, 0) + coef
-    return {k: c for k, c in terms.items() if c != 0}
-
-
-def _hom_from_key(key, pairs: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Homomorphism count of a canonical quotient as a one-row ``h`` DataFrame."""
-    n, edges, loops, min_deg = key[0], key[1], key[2], key[3]
-    one = F.lit(1).cast(DEC).alias("c")
-    factors = []
-    for a, b in edges:
-        factors.append(({a, b}, pairs.select(F.col("src").alias(f"x{a}"), F.col("dst").alias(f"x{b}"), one)))
-    for a in loops:
-        factors.append(({a}, pairs.where(F.col("src") == F.col("dst")).select(F.col("src").alias(f"x{a}"), one)))
-    for a in range(n):
-        if min_deg[a] > 0:
-            factors.append(({a}, degrees.where(F.col("degree") >= min_deg[a]).select(F.col("id").alias(f"x{a}"), one)))
-
-    def combine(fs):
-        fs = sorted(fs, key=lambda f: -len(f[0]))
-        vars_, df = set(fs[0][0]), fs[0][1]
-        for v2, d2 in fs[1:]:
-            shared = [f"x{v}" for v in sorted(vars_ & v2)]
-            left = df.withColumnRenamed("c", "c1")
-            right = d2.withColumnRenamed("c", "c2")
-            df = left.join(right, shared) if shared else left.crossJoin(right)
-            df = df.withColumn("c", (F.col("c1") * F.col("c2")).cast(DEC)).drop("c1", "c2")
-            vars_ |= v2
-        return vars_, df
-
-    remaining = set(range(n))
-    while len(remaining) > 1:
-        def cost(x):
-            fs = [f for f in factors if x in f[0]]
-            scope = set().union(*[f[0] for f in fs]) - {x}
-            return (len(scope), len(fs), x)
-
-        x = min(remaining, key=cost)
-        fs = [f for f in factors if x in f[0]]
-        rest = [f for f in factors if x not in f[0]]
-        vars_, df = combine(fs)
-        keep = sorted(vars_ - {x})
-        new = df.groupBy(*[f"x{v}" for v in keep]).agg(F.sum("c").cast(DEC).alias("c"))
-        factors = rest + [(set(keep), new)]
-        remaining.discard(x)
-    _, df = combine(factors)
-    return df.agg(F.coalesce(F.sum("c"), F.lit(0)).cast(DEC).alias("h"))
-
-
-def homomorphism_sum(edges: DataFrame, pattern, directed: bool = False, distinct: str = "siblings") -> DataFrame:
-    """Exact labelled count of any valid pattern by inclusion-exclusion over quotients."""
+def exact_pattern_count(edges: DataFrame, pattern, directed: bool = False, distinct: str = "siblings") -> DataFrame:
+    """One row ``matches``: the exact labelled count of ``pattern`` in ``edges``."""
     mode = check_mode(distinct)
-    pairs = mode_pairs(edges, directed, mode)
-    degrees = pairs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
+    if not directed and is_plain_cycle(pattern, 3):
+        return triangle_matches(edges, mode)
+    if not directed and is_plain_cycle(pattern, 4):
+        return cycle4_matches(edges, mode)
+    pairs = by_rank(mode_pairs(edges, directed, mode))
     parts = [
-        _hom_from_key(key, pairs, degrees).select((F.col("h") * F.lit(coef)).cast(DEC).alias("t"))
-        for key, coef in sorted(quotient_terms(pattern, directed, mode).items())
+        homomorphism_count(shape, pairs).select(_dec(F.col("n") * times).alias("n"))
+        for shape, times in quotient_terms(pattern, directed, mode).items()
     ]
     if not parts:
-        return pairs.sparkSession.range(1).select(F.lit(0).cast(DEC).alias("matches"))
-    return reduce(DataFrame.unionAll, parts).agg(F.coalesce(F.sum("t"), F.lit(0)).cast(DEC).alias("matches"))
-
-
-def _pattern_key(pattern, directed):
-    cp = compile_pattern(pattern)
-    q = quotient_terms(pattern, directed, "all")
-    # The identity quotient is the one with as many nodes as the pattern has slots.
-    keys = [k for k in q if k[0] == cp.n_slots]
-    return keys[0] if keys and not cp.sibling_groups else None
-
-
-def exact_pattern_count(edges: DataFrame, pattern, directed: bool = False, distinct: str = "siblings") -> DataFrame:
-    """One row ``matches``: the exact labelled count of ``pattern`` in ``edges``."""
-    mode = check_mode(distinct)
-    if not directed:
-        key = _pattern_key(pattern, False)
-        if key is not None and key == _pattern_key(triangle(), False):
-            return triangle_matches(edges, mode)
-        if key is not None and key == _pattern_key(cycle(4), False):
-            return cycle4_matches(edges, mode)
-    return homomorphism_sum(edges, pattern, directed, mode)
+        return edges.sparkSession.range(1).select(_dec(F.lit(0)).alias("matches"))
+    return reduce(DataFrame.unionAll, parts).agg(_dec(F.sum("n")).alias("matches"))
 
 
 class PatternCounter:
     """Exact counts of many ``(pattern, directed, distinct)`` requests over one edge table.
 
     A catalogue of patterns shares most of its work: every request with the
-    same direction and mode reads the same pair and degree tables, and
-    different patterns reduce to many of the same quotients. The counter
-    persists those tables once per (direction, mode), computes each distinct
-    quotient's homomorphism count once, and submits these one-row aggregate
-    jobs concurrently, so the small stages of different quotients share the
-    cluster instead of queueing one after another. Only one-row aggregates
-    reach the driver; the coefficients are combined there with exact integers.
+    same direction and mode reads the same pairs, and different patterns reduce
+    to many of the same quotients. The counter persists those pairs once per
+    (direction, mode), counts each distinct quotient once, and submits these
+    one-row aggregate jobs concurrently, so the small stages of different
+    quotients share the cluster instead of queueing one after another. Only
+    one-row aggregates reach the driver; the coefficients are combined there
+    with exact integers.
     """
 
     def __init__(self, edges: DataFrame, parallel_jobs: int | None = None):
@@ -378,41 +251,28 @@ class PatternCounter:
 
     def count_all(self, requests) -> list[Decimal]:
         """Exact labelled counts, one per ``(pattern, directed, distinct)`` request."""
-        triangle_key = _pattern_key(triangle(), False)
-        cycle4_key = _pattern_key(cycle(4), False)
-        tables: dict = {}
+        pairs: dict = {}
         jobs: dict = {}
-        plans = []
+        sums = []
         try:
             for pattern, directed, distinct in requests:
-                directed, mode = bool(directed), check_mode(distinct)
-                key = None if directed else _pattern_key(pattern, False)
-                if key is not None and key in (triangle_key, cycle4_key):
-                    job = ("triangle" if key == triangle_key else "cycle4", mode)
-                    if job not in jobs:
-                        count = triangle_matches if key == triangle_key else cycle4_matches
-                        jobs[job] = count(self.edges, mode)
-                    plans.append([(job, 1)])
+                graph = directed, mode = bool(directed), check_mode(distinct)
+                if not directed and (is_plain_cycle(pattern, 3) or is_plain_cycle(pattern, 4)):
+                    job = (compile_pattern(pattern).n_slots, mode)
+                    jobs.setdefault(job, partial(exact_pattern_count, self.edges, pattern, directed, mode))
+                    sums.append({job: 1})
                     continue
-                if (directed, mode) not in tables:
-                    pairs = mode_pairs(self.edges, directed, mode).persist()
-                    degrees = pairs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree")).persist()
-                    tables[(directed, mode)] = (pairs, degrees)
-                pairs, degrees = tables[(directed, mode)]
-                terms = []
-                for qkey, coef in sorted(quotient_terms(pattern, directed, mode).items()):
-                    job = (directed, mode, qkey)
-                    if job not in jobs:
-                        jobs[job] = _hom_from_key(qkey, pairs, degrees)
-                    terms.append((job, coef))
-                plans.append(terms)
+                if graph not in pairs:
+                    pairs[graph] = by_rank(mode_pairs(self.edges, directed, mode)).persist()
+                terms = quotient_terms(pattern, directed, mode)
+                jobs |= {(graph, shape): partial(homomorphism_count, shape, pairs[graph]) for shape in terms}
+                sums.append({(graph, shape): times for shape, times in terms.items()})
             with ThreadPoolExecutor(self.parallel_jobs) as pool:
-                values = dict(zip(jobs, pool.map(lambda df: int(df.collect()[0][0]), jobs.values())))
+                values = dict(zip(jobs, pool.map(lambda count: int(count().collect()[0][0]), jobs.values())))
         finally:
-            for pairs, degrees in tables.values():
-                degrees.unpersist()
-                pairs.unpersist()
-        return [Decimal(sum(values[job] * coef for job, coef in terms)) for terms in plans]
+            for table in pairs.values():
+                table.unpersist()
+        return [Decimal(sum(values[job] * times for job, times in terms.items())) for terms in sums]
 
 
 def global_transitivity(edges: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from conftest import edges_df
 from graphs import BINTREE7, DENSE10, HUB4, K4, RING5, brute_force
@@ -5,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from motifwalk.functions.patterns import cycle, star, tree6, triangle
+from motifwalk.functions.quotients import is_plain_cycle, quotient_terms
 from motifwalk.operators import exact as X
 
 PATTERNS = {
@@ -17,6 +20,8 @@ PATTERNS = {
     "cycle4": [[1], [2], [3], [0]],
     "square_fan": [[1, 2], [3], [3], []],
     "tailed_triangle": [[1, 2], [2], [3], []],
+    "cycle5": cycle(5),
+    "tree6": tree6(),
 }
 
 # Expected counts per pattern: undirected siblings/all, directed siblings/all.
@@ -30,6 +35,8 @@ DENSE10_COUNTS = {
     "cycle4": (2650, 1720, 0, 0),
     "square_fan": (2150, 1720, 148, 148),
     "tailed_triangle": (2400, 1740, 76, 76),
+    "cycle5": (18180, 7830, 0, 0),
+    "tree6": (135480, 39380, 2436, 1192),
 }
 
 
@@ -37,7 +44,7 @@ def count(edges, pattern, directed, mode):
     return int(X.exact_pattern_count(edges, pattern, directed, mode).collect()[0][0])
 
 
-@pytest.mark.parametrize("name", sorted(DENSE10_COUNTS))
+@pytest.mark.parametrize("name", sorted(set(DENSE10_COUNTS) - {"cycle5", "tree6"}))
 def test_dense10(spark, name):
     edges = edges_df(spark, DENSE10)
     got = tuple(count(edges, PATTERNS[name], d, m) for d in (False, True) for m in ("siblings", "all"))
@@ -123,7 +130,14 @@ def test_pattern_counter_brute_force_with_loops(spark):
     # A made-up graph with self-loops, a reciprocal pair and a repeated edge.
     pairs = [(1, 1), (1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (4, 5), (5, 1), (1, 2), (5, 5)]
     edges = edges_df(spark, pairs)
-    patterns = [PATTERNS["tailed_triangle"], cycle(5), PATTERNS["square_fan"]]
+    patterns = [PATTERNS["tailed_triangle"], cycle(5), PATTERNS["square_fan"], [[1, 2], [2, 3], [3], []], [[1, 2], [0, 2], [1]]]
     requests = [(p, d, m) for p in patterns for d in (False, True) for m in ("siblings", "all")]
     got = X.PatternCounter(edges).count_all(requests)
     assert [int(v) for v in got] == [brute_force(pairs, p, d, m) for p, d, m in requests]
+
+
+def test_long_cycles_are_planned_quickly():
+    started = time.monotonic()
+    assert quotient_terms(cycle(10), False, "siblings")
+    assert is_plain_cycle(cycle(10), 10) and not is_plain_cycle([[1], [2], [0, 1]], 3)
+    assert time.monotonic() - started < 1
