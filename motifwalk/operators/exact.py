@@ -215,20 +215,17 @@ def tree6_matches(edges: DataFrame) -> DataFrame:
 
 
 def exact_pattern_count(edges: DataFrame, pattern, directed: bool = False, distinct: str = "siblings") -> DataFrame:
-    """One row ``matches``: the exact labelled count of ``pattern`` in ``edges``."""
+    """One row ``matches``: the exact labelled count of ``pattern`` in ``edges``.
+
+    Triangles and four-cycles are counted when the result is read, other patterns at once.
+    """
     mode = check_mode(distinct)
     if not directed and is_plain_cycle(pattern, 3):
         return triangle_matches(edges, mode)
     if not directed and is_plain_cycle(pattern, 4):
         return cycle4_matches(edges, mode)
-    pairs = by_rank(mode_pairs(edges, directed, mode))
-    parts = [
-        homomorphism_count(shape, pairs).select(_dec(F.col("n") * times).alias("n"))
-        for shape, times in quotient_terms(pattern, directed, mode).items()
-    ]
-    if not parts:
-        return edges.sparkSession.range(1).select(_dec(F.lit(0)).alias("matches"))
-    return reduce(DataFrame.unionAll, parts).agg(_dec(F.sum("n")).alias("matches"))
+    matches = PatternCounter(edges).count_all([(pattern, directed, mode)])
+    return edges.sparkSession.createDataFrame([matches], f"matches {DEC}")
 
 
 class PatternCounter:
