@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motifwalk.llm.shared_storage import written
+
 CURVES, PLANE_DIMS, BITS = 16, 8, 7
 #: A range never holds fewer rows than ten for each neighbour wanted, so small tables have fewer ranges.
 RANGES, BESIDE, ROWS_PER_NEIGHBOUR = 24, 1, 10
@@ -48,6 +50,13 @@ def hilbert_keys(places: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+def _ties(ids: np.ndarray, curve: int) -> np.ndarray:
+    """Six bits for each id, unrelated from curve to curve: rows far apart on one curve may be close on the next."""
+    mixed = (ids.astype(np.uint64) + np.uint64((curve + 1) * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
+    return (mixed >> np.uint64(58)).astype(np.int64)
+
+
 class Curves:
     """Curves whose ranges hold equally many of the vectors in a sample."""
 
@@ -66,11 +75,11 @@ class Curves:
     def _level(self, vectors: np.ndarray) -> np.ndarray:
         return np.column_stack([vectors, np.sqrt(np.maximum(self.longest**2 - (vectors**2).sum(1), 0))])
 
-    def _keys(self, points: np.ndarray, ties: np.ndarray) -> Iterator[np.ndarray]:
-        """Keys along each curve; low bits from ties spread equal vectors over ranges."""
+    def _keys(self, points: np.ndarray, ids: np.ndarray) -> Iterator[np.ndarray]:
+        """Keys along each curve; low bits from ids spread vectors in the same place over ranges."""
         for curve, (plane, shift, low, width) in enumerate(zip(self.planes, self.shifts, self.low, self.width)):
             places = np.clip(((points @ plane - low) / width + shift) / 2, 0, 1 - 2.0**-BITS)
-            yield hilbert_keys((places * (1 << BITS)).astype(np.int64), BITS) << 6 | ((ties + 7919 * curve) * 0x9E3779B1 >> 7 & 63)
+            yield hilbert_keys((places * (1 << BITS)).astype(np.int64), BITS) << 6 | _ties(ids, curve)
 
     def ranges(self, vectors: np.ndarray, ids: np.ndarray, query: bool) -> list[np.ndarray]:
         if query:
@@ -94,10 +103,9 @@ def _nearest(table: pa.Table, k: int) -> pa.Table:
     of, best, products = [], [], []
     for i in range(0, len(queries) if len(rows) else 0, 256):
         near = queries[i : i + 256] @ rows.T
-        near[query_ids[i : i + 256, None] == row_ids] = -np.inf
         least = np.partition(near, max(0, len(rows) - k), axis=1)[:, max(0, len(rows) - k)]
         for j, row in enumerate(near):
-            some = np.flatnonzero((row >= least[j] - 1e-9 * (1 + abs(least[j]))) & (row > -np.inf))
+            some = np.flatnonzero(row >= least[j] - 1e-9 * (1 + abs(least[j])))
             exact = (rows[some] * queries[i + j]).sum(1)
             top = np.lexsort((row_ids[some], -exact))[:k]
             of.append(np.full(len(top), query_ids[i + j]))
@@ -115,9 +123,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
     id. Vectors that are null, zero or of another length than most, or hold null
     or non-finite components take no part, nor do null ids. Queries find fewer
     than k rows only where there are fewer. Of equal vectors only the k + 1 with
-    the smallest ids can be among the nearest, so only these are looked at.
+    the smallest ids can be among the nearest, so only these are looked at, and
+    equal queries are searched once.
 
-    The curves are fitted to at most FIT_ROWS vectors; all vectors are indexed.
+    The curves are fitted to at most FIT_ROWS of these vectors; all are indexed.
     """
     spark = vectors.sparkSession
     vector, finite = F.col("_vector"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -125,16 +134,22 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
         F.col(f"`{id_column}`").cast("long").alias("_id"), F.col(f"`{vector_column}`").alias("_vector"), F.coalesce(queries, F.lit(False)).alias("_query")
     )
     rows = rows.where(F.col("_id").isNotNull() & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0))
-    squares = F.aggregate(vector, F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    facts = rows.agg(F.mode(F.size(vector), True), F.count("*"), F.count_if("_query"), F.sqrt(F.max(squares))).first()
+    size = rows.agg(F.mode(F.size(vector), True)).first()[0]
     empty = "query_id long, rank int, vec_id long, score double"
-    if not facts[1]:
+    if size is None:
         return spark.createDataFrame([], empty)
-    rows = rows.where(F.size(vector) == facts[0])
-    sample = rows.orderBy(F.xxhash64("_id"), "_id").select("_vector").limit(FIT_ROWS).toArrow()
-    ranges = min(RANGES, max(1, facts[1] // (ROWS_PER_NEIGHBOUR * k)))
-    curves = Curves(_matrix(sample["_vector"].combine_chunks()), facts[3], ranges, seed)
-    parts, query_parts = (1 + n * share // (ranges * CELL_ROWS) for n, share in ((facts[1], 1), (facts[2], 1 + 2 * BESIDE)))
+    rows = rows.where(F.size(vector) == size)
+    copies = Window.partitionBy("_vector").orderBy("_id")
+    kept = rows.select("_id", "_vector").withColumn("_nth", F.row_number().over(copies)).where(F.col("_nth") <= k + 1)
+    kept = written(kept.select("_id", "_vector"))
+    asking = rows.where("_query").select("_id", "_vector", F.xxhash64("_vector").alias("_same"))
+    asked = written(asking.select(F.col("_same").alias("_id"), "_vector").dropDuplicates(["_id"]))
+    squares = F.aggregate(vector, F.lit(0.0), lambda s, x: s + x.cast("double") * x)
+    n_rows, longest = kept.agg(F.count("*"), F.sqrt(F.max(squares))).first()
+    sample = kept.orderBy(F.xxhash64("_id"), "_id").select("_vector").limit(FIT_ROWS).toArrow()
+    ranges = min(RANGES, max(1, n_rows // (ROWS_PER_NEIGHBOUR * k)))
+    curves = Curves(_matrix(sample["_vector"].combine_chunks()), longest, ranges, seed)
+    parts, query_parts = (1 + n * share // (ranges * CELL_ROWS) for n, share in ((n_rows, 1), (asked.count(), 1 + 2 * BESIDE)))
 
     def cells(asks: bool):
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,11 +169,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
         return deal
 
     schema = f"_cell long, _id long, _vector {rows.schema['_vector'].dataType.simpleString()}, _query boolean"
-    copies = Window.partitionBy("_vector").orderBy("_id")
-    kept = rows.select("_id", "_vector").withColumn("_nth", F.row_number().over(copies)).where(F.col("_nth") <= k + 1)
-    indexed = kept.select("_id", "_vector").mapInArrow(cells(False), schema)
-    asked = rows.where("_query").select("_id", "_vector").mapInArrow(cells(True), schema)
-    found = indexed.unionByName(asked).groupBy("_cell").applyInArrow(lambda table: _nearest(table, k), "query_id long, vec_id long, score double")
+    pairs = kept.mapInArrow(cells(False), schema).unionByName(asked.mapInArrow(cells(True), schema)).groupBy("_cell")
+    found = pairs.applyInArrow(lambda table: _nearest(table, k + 1), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
-    return merged.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best = merged.where(F.col("rank") <= k + 1).groupBy(F.col("query_id").alias("_same"))
+    best = best.agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("_best"))
+    others = F.slice(F.filter("_best", lambda hit: hit["vec_id"] != F.col("_id")), 1, k)
+    hits = asking.select("_id", "_same").join(best, "_same").select(F.col("_id").alias("query_id"), F.posexplode(others).alias("_at", "_hit"))
+    return hits.select("query_id", (F.col("_at") + 1).alias("rank"), "_hit.vec_id", "_hit.score")

@@ -52,6 +52,23 @@ def test_recall(spark, data_root):
     assert np.mean(hits) / 20 >= 0.9
 
 
+def test_recall_with_many_equal_vectors(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(9000, 64))
+    vectors = (vectors / np.sqrt((vectors**2).sum(1, keepdims=True))).astype(np.float32).astype(float)
+    ids = np.arange(len(vectors))
+    vectors[ids % 3 == 0] = vectors[0]
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in nearest_neighbours.nearest(table, F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r.query_id, []).append((r.rank, r.vec_id))
+    hits = {True: [], False: []}
+    for q in range(0, len(ids), 20):
+        assert [rank for rank, _ in sorted(found[q])] == list(range(1, 21))
+        hits[q % 3 == 0].append(len({i for _, i in found[q]} & {i for i, _ in best(ids, vectors, q, 20)}) / 20)
+    assert np.mean(hits[True]) == 1 and np.mean(hits[False]) >= 0.9
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (3, [nan, 1.0]), (4, [inf, 1.0]), (5, [None, 1.0]), (6, [1.0, 2.0, 3.0]), (None, [1.0, 1.0])]
