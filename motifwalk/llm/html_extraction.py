@@ -5,7 +5,8 @@ of text in the pages' markup; each counts how its presentation (the tags inside)
 and its content differ from page to page. A place that looks and reads the same
 on pages with different articles has an entropy near zero: it belongs to the site,
 and its branch goes from every page. Branches whose markup says that they are
-navigation, adverts, forms or comments go as well.
+navigation, adverts, forms or comments go as well, unless they turn out to hold
+the article or its title.
 """
 
 from __future__ import annotations
@@ -39,13 +40,16 @@ INLINE = {
     "img", "ins", "kbd", "label", "mark", "meter", "nobr", "q", "ruby", "rt", "rp", "s", "samp", "small", "span", "strike",
     "strong", "sub", "sup", "td", "th", "time", "tt", "u", "var", "wbr",
 }
-#: Words in classes and ids of what isn't part of an article.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Classes and ids of what isn't part of an article consist of these words.
 BOILERPLATE = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "login", "masthead", "menu", "modal",
     "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "related", "replies",
     "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Of these, the ones that may also name the head of an article.
+HEADERS = {"banner", "header", "masthead"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "alert", "alertdialog", "dialog", "menu", "menubar"}
 
 
@@ -62,35 +66,59 @@ class _Element(NamedTuple):
     tag: str
     place: int
     aside: bool
-    in_article: bool
+    #: Branches around it, by number, that only their names set aside.
+    doubts: tuple[int, ...]
+    #: The number of the outermost article around it, from 1.
+    article: int
 
 
-def _stands_aside(tag: str, raw: str, in_article: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not in_article:
-        return True
-    if not raw or tag in ("html", "body", "main"):
-        return False
+def _attributes(raw: str) -> tuple[dict[str, str], set[str]]:
+    """Attributes with values, and those without."""
     found = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") if m[1] else "" for m in ATTRIBUTE.finditer(raw) if m[1]}
     names = {m[5].lower() for m in ATTRIBUTE.finditer(raw) if m[5]}
-    if "hidden" in names or "hidden" in found or found.get("aria-hidden") == "true" or found.get("role", "").lower() in ROLES:
+    return found, names
+
+
+def _stands_aside(tag: str, found: dict[str, str], names: set[str]) -> bool:
+    """Whether the markup leaves no doubt that a branch is no part of an article."""
+    if tag in ASIDE:
         return True
-    if re.search(r"display\s*:\s*none", found.get("style", "")):
+    if tag in ("html", "body", "main"):
+        return False
+    if "hidden" in names or "hidden" in found or found.get("aria-hidden") == "true" or found.get("role", "").lower() in ROLES:
         return True
-    words = f"{found.get('class', '')} {found.get('id', '')}".lower()
-    # An article may say that it has comments or a sidebar; only a whole class tells that it is one.
-    return not BOILERPLATE.isdisjoint(words.split() if tag == "article" else re.split(r"[^a-z]+", words))
+    return bool(re.search(r"display\s*:\s*none", found.get("style", "")))
+
 
+def _named_aside(tag: str, found: dict[str, str], in_article: bool) -> str:
+    """The class or id that names a branch boilerplate, or nothing: 'cookie-notice' does, 'has-sidebar' and 'related-work' don't."""
+    if tag == "header" and not in_article:
+        return tag
+    if tag in HEADINGS or tag in ("html", "body", "main"):
+        return ""
+    named = [n for n in f"{found.get('class', '')} {found.get('id', '')}".lower().split() if BOILERPLATE.issuperset(re.findall(r"[^\W\d_]+", n) or [""])]
+    return next((n for n in named if n not in HEADERS), named[0] if named else "")
 
-def blocks(page: str) -> Iterator[Block]:
-    """The blocks of a page in order, without those that the markup sets aside."""
-    stack = [_Element("", 0, False, False)]
+
+def blocks(page: str) -> list[Block]:
+    """The blocks of a page in order, without those that the markup sets aside.
+
+    A branch that only its name sets aside stays if it holds the article's title,
+    or an article longer than all text outside such branches.
+    """
+    stack = [_Element("", 0, False, (), 0)]
     parts: list[str] = []
     tags = at = 0
+    found: list[tuple[Block, _Element]] = []
+    doubts: list[str] = []
+    around: list[tuple[int, ...]] = [()]
+    spared: set[int] = set()
+    titled = False
 
-    def flush() -> Iterator[Block]:
+    def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not stack[-1].aside:
-            yield Block(text, stack[-1].place, tags, stack[-1].in_article)
+            found.append((Block(text, stack[-1].place, tags, stack[-1].article > 0), stack[-1]))
         parts.clear()
 
     position = 0
@@ -108,7 +136,7 @@ def blocks(page: str) -> Iterator[Block]:
             if tag in ("br", "td", "th", "img"):
                 parts.append(" ")
             continue
-        yield from flush()
+        flush()
         tags = 0
         if match[1]:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
@@ -125,14 +153,34 @@ def blocks(page: str) -> Iterator[Block]:
                 continue
             raw = match[3].strip().rstrip("/")
             place = crc32(f"{tag} {re.sub(r'[0-9]+', '', raw)}".encode(), top.place)
-            own = top.in_article or tag in ("article", "main") or bool(re.search(r"role\s*=\s*[\"']?(main|article)\b", raw))
-            stack.append(_Element(tag, place, top.aside or _stands_aside(tag, raw, top.in_article), own))
-    yield from flush()
+            values, names = _attributes(raw) if raw else ({}, set())
+            aside = top.aside or _stands_aside(tag, values, names)
+            inside, article = top.doubts, top.article
+            if not aside and tag in HEADINGS:
+                title = tag == "h1" and not titled
+                spared.update(n for n in inside if title or doubts[n] in HEADERS)
+                titled = titled or title and (article > 0 or not inside)
+            if not aside and (name := _named_aside(tag, values, article > 0)):
+                inside = (*inside, len(doubts))
+                doubts.append(name)
+            if not article and (tag in ("article", "main") or values.get("role", "").lower() in ("main", "article")):
+                article = len(around)
+                around.append(top.doubts)
+            stack.append(_Element(tag, place, aside, inside, article))
+    flush()
+
+    lengths = [0] * len(around)
+    for block, element in found:
+        if spared.issuperset(set(element.doubts) - set(around[element.article])):
+            lengths[element.article if not spared.issuperset(around[element.article]) else 0] += len(block.text)
+    longest = max(range(len(around)), key=lengths.__getitem__)
+    spared.update(around[longest])
+    return [block for block, element in found if spared.issuperset(element.doubts)]
 
 
 def _main(page: str | None) -> list[Block]:
     """The blocks of the article, or all blocks where no article is marked."""
-    found = list(blocks(page or ""))
+    found = blocks(page or "")
     return [b for b in found if b.in_article] or found
 
 

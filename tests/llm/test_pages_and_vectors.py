@@ -21,6 +21,18 @@ def test_markup(spark):
     assert got == {1: "Title & more\n\nOne two three 4 < 5\n\nNext\n\na\n\nb", 2: "", 3: ""}
 
 
+def test_only_whole_names_set_branches_aside():
+    def texts(page):
+        return [b.text for b in html_extraction.blocks(page)]
+
+    story = "<h1>Title</h1><p>A story of some length</p>"
+    for name in ("container has-sidebar", "no-sidebar", "widget", "header"):
+        assert texts(f"<div class='{name}'><article>{story}</article></div>") == ["Title", "A story of some length"]
+    assert texts("<div><header class='entry-header'><h1>Title</h1></header><h2 id='related-work'>Work</h2><p>x</p></div>") == ["Title", "Work", "x"]
+    assert texts("<article><div class='header'><h2>Title</h2></div><p>x</p><div class='related'><h2>More</h2></div></article>") == ["Title", "x"]
+    assert texts(f"<div>{story}</div><div id='cookie-notice'>c</div><section id='comments'><article>nice</article></section>") == ["Title", "A story of some length"]
+
+
 def test_what_a_site_repeats_goes(spark):
     page = "<body><div class='x1'>Read us daily</div><div class='body'><p>Story {0}</p><p>Same start</p></div></body>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)] + [(9, "http://b.example/", page.format(9))]
