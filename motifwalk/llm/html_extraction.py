@@ -1,10 +1,12 @@
 """Extracting the main text of web pages.
 
 The pages of a host are merged into a site style tree. Its nodes are the places
-of text in the pages' markup; each counts how its presentation (the tags inside)
-and its content differ from page to page. A place that looks and reads the same
-on pages with different articles has an entropy near zero: it belongs to the site,
-and its branch goes from every page. Branches whose markup says that they are
+of text in the pages' markup. Siblings in the same place are told apart by what
+they show, tags and text, which aligns those that pages share wherever they stand.
+What most articles of a site show in a place has an importance near zero: it
+belongs to the site, and goes from every page, while its siblings stay. The
+paragraphs of one parent are one text and are judged together, so a sentence that
+recurs among them stays. Branches whose markup says that they are
 navigation, adverts, forms or comments go as well, unless they turn out to hold
 the article or its title.
 """
@@ -18,10 +20,10 @@ from typing import NamedTuple
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A branch goes if its importance, from 0 to 1, is below this on at least so many different articles.
+#: What a place shows goes if its importance, from 0 to 1, is below this on at least so many different articles.
 LEAST_IMPORTANCE, LEAST_ARTICLES = 0.2, 4
 #: Parts into which the pages of each host are dealt, so that a large host keeps many tasks busy.
 HOST_PARTS = 64
@@ -41,6 +43,8 @@ INLINE = {
     "strong", "sub", "sup", "td", "th", "time", "tt", "u", "var", "wbr",
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that make up one running text with their siblings of the same kind.
+RUNNING = {"p"} | HEADINGS
 #: Classes and ids of what isn't part of an article consist of these words.
 BOILERPLATE = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -54,10 +58,11 @@ ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form
 
 
 class Block(NamedTuple):
-    """A block of text, the place of its branch in the style tree and whether it is in the page's article."""
+    """A block of text, the place of its branch in the style tree, the text it runs on in and whether it is in the page's article."""
 
     text: str
     place: int
+    run: int
     tags: int
     in_article: bool
 
@@ -65,6 +70,9 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     place: int
+    #: Elements by number in page order; of paragraphs and headings, the number of their parent.
+    run: int
+    number: int
     aside: bool
     #: Branches around it, by number, that only their names set aside.
     doubts: tuple[int, ...]
@@ -106,9 +114,9 @@ def blocks(page: str) -> list[Block]:
     A branch that only its name sets aside stays if it holds the article's title,
     or an article longer than all text outside such branches.
     """
-    stack = [_Element("", 0, False, (), 0)]
+    stack = [_Element("", 0, 0, 0, False, (), 0)]
     parts: list[str] = []
-    tags = at = 0
+    tags = at = number = 0
     found: list[tuple[Block, _Element]] = []
     doubts: list[str] = []
     around: list[tuple[int, ...]] = [()]
@@ -118,7 +126,7 @@ def blocks(page: str) -> list[Block]:
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not stack[-1].aside:
-            found.append((Block(text, stack[-1].place, tags, stack[-1].article > 0), stack[-1]))
+            found.append((Block(text, stack[-1].place, stack[-1].run, tags, stack[-1].article > 0), stack[-1]))
         parts.clear()
 
     position = 0
@@ -166,7 +174,8 @@ def blocks(page: str) -> list[Block]:
             if not article and (tag in ("article", "main") or values.get("role", "").lower() in ("main", "article")):
                 article = len(around)
                 around.append(top.doubts)
-            stack.append(_Element(tag, place, aside, inside, article))
+            number += 1
+            stack.append(_Element(tag, place, top.number if tag in RUNNING else number, number, aside, inside, article))
     flush()
 
     lengths = [0] * len(around)
@@ -184,52 +193,54 @@ def _main(page: str | None) -> list[Block]:
     return [b for b in found if b.in_article] or found
 
 
-NODES = "_host string, _place long, _look long, _content long, _article long"
+def _shown(found: list[Block]) -> list[int]:
+    """For each block, a key of its place and of all that its running text shows there."""
+    runs: dict[tuple[int, int], int] = {}
+    for b in found:
+        runs[b.place, b.run] = crc32(b"%d %s" % (b.tags, b.text.encode()), runs.get((b.place, b.run), 0))
+    return [b.place << 31 ^ runs[b.place, b.run] for b in found]
+
+
+NODES = "_host string, _place long, _shown long, _article long"
 
 
 def _tree_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each place with text in a page, its look and content, and the article it stands by."""
+    """For each place with text in a page, what it shows and the article it stands by, and a row without the former."""
     for batch in batches:
         rows = []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
             found = _main(page.as_py())
             article = crc32("\n".join(b.text for b in found).encode())
-            places: dict[int, tuple[int, int]] = {}
-            for b in found:
-                look, content = places.get(b.place, (0, 0))
-                places[b.place] = crc32(b"%d" % b.tags, look), crc32(b.text.encode(), content)
-            rows += [(host, place, *both, article) for place, both in places.items()]
-        columns = zip(*rows) if rows else [[]] * 5
-        kinds = [pa.string(), *[pa.int64()] * 4]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["_host", "_place", "_look", "_content", "_article"])
-
-
-def _entropy(nodes: DataFrame, of: str) -> DataFrame:
-    """How evenly the articles of a host spread over what a place shows: 0 if all show the same, 1 if each its own."""
-    counts = nodes.groupBy("_host", "_place", of).agg(F.count("*").alias("_n"))
-    total, spread = F.sum("_n"), F.sum(F.col("_n") * F.log("_n"))
-    evenness = 1 - F.coalesce(F.try_divide(spread, total * F.log(total)), F.lit(0))
-    return counts.groupBy("_host", "_place").agg(total.alias("_articles"), evenness.alias(f"{of}_entropy"))
+            places = [b.place for b in found]
+            rows += [(host, *node, article) for node in {*zip(places, _shown(found)), *((place, None) for place in places)}]
+        columns = zip(*rows) if rows else [[]] * 4
+        kinds = [pa.string(), *[pa.int64()] * 3]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["_host", "_place", "_shown", "_article"])
 
 
 def site_boilerplate(pages: DataFrame) -> DataFrame:
-    """For each host of pages (_host, _html) the places that its pages share: _host and _shared."""
+    """For each host of pages (_host, _html) what its pages share: _host and _shared.
+
+    The importance of what n of the N articles with a place show there is its part
+    in the entropy of the place, 1 - log n / log N: 0 if all show it, 1 if one does.
+    """
     nodes = pages.select("_host", "_html").mapInArrow(_tree_nodes, NODES).distinct()
-    looks = _entropy(nodes, "_look").drop("_articles")
-    both = _entropy(nodes, "_content").where(F.col("_articles") >= LEAST_ARTICLES).join(looks, ["_host", "_place"])
-    importance = F.greatest("_content_entropy", "_look_entropy")
-    return both.where(importance < LEAST_IMPORTANCE).groupBy("_host").agg(F.collect_set("_place").alias("_shared"))
+    counts = nodes.groupBy("_host", "_place", "_shown").agg(F.count("*").alias("_n")).where(F.col("_n") >= LEAST_ARTICLES)
+    articles = F.max(F.when(F.col("_shown").isNull(), F.col("_n"))).over(Window.partitionBy("_host", "_place"))
+    importance = 1 - F.log("_n") / F.log("_articles")
+    common = counts.withColumn("_articles", articles).where(F.col("_shown").isNotNull() & (importance < LEAST_IMPORTANCE))
+    return common.groupBy("_host").agg(F.collect_set("_shown").alias("_shared"))
 
 
 def main_text(pages: Column, shared: Column) -> Column:
-    """The text of each page's article without the shared places."""
+    """The text of each page's article without what its site shares."""
 
     def texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for some, gone in batches:
             found = []
-            for page, places in zip(some, gone.to_pylist()):
-                places = set(places or ())
-                found.append("\n\n".join(b.text for b in _main(page.as_py()) if b.place not in places))
+            for page, common in zip(some, gone.to_pylist()):
+                own, common = _main(page.as_py()), set(common or ())
+                found.append("\n\n".join(b.text for b, shown in zip(own, _shown(own)) if shown not in common))
             yield pa.array(found, pa.string())
 
     return F.arrow_udf(texts, "string")(pages, shared)

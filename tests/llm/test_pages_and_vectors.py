@@ -43,6 +43,14 @@ def test_what_a_site_repeats_goes(spark):
     assert got[22] == "Read us daily\n\nStory copied\n\nSame start"
 
 
+def test_repeated_siblings_of_a_story_go(spark):
+    page = "<body><div>Home News Sport</div>{1}<div>Story {0}</div><div><p>Part {0}</p><p>End</p></div><div><p>Get our newsletter</p></div></body>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, f"<div>Extra {i}</div>" * (i % 3))) for i in range(9)]
+    got = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got[3] == "Story 3\n\nPart 3\n\nEnd"
+    assert got[4] == "Extra 4\n\nStory 4\n\nPart 4\n\nEnd"
+
+
 def test_no_pages(spark):
     assert html_extraction.extract_text(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
 
