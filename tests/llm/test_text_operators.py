@@ -203,6 +203,36 @@ def test_licenses(spark):
     assert 0.8 <= got[5, "MIT"].share < 1
 
 
+def test_license_wordings(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    wordings = {
+        "Released under the Apache License, Version 2.0.": "Apache-2.0",
+        "Licensed under the Apache License 2.0.": "Apache-2.0",
+        "This project is distributed under the terms of the MIT license": "MIT",
+        "The code is available under the BSD 3-Clause License.": "BSD",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "BSD",
+        "Published under the ISC licence": "ISC",
+        "It is released under the GNU General Public License v2.0": "GPL-2.0",
+        "under the terms of version 3 of the GNU General Public License": "GPL-3.0",
+        "This tool is licensed under the GPLv3": "GPL-3.0",
+        "you may use it under the terms of the GNU General Public License": "GPL",
+        "Distributed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "Offered under the GNU Affero General Public License version 3": "AGPL-3.0",
+        gnu.format("program", "General", 2): "GPL-2.0",
+        gnu.format("program", "General", 3): "GPL-3.0",
+        gnu.format("library", "Lesser General", 2.1): "LGPL-2.1",
+        gnu.format("library", "Lesser General", 3): "LGPL-3.0",
+        gnu.format("program", "Affero General", 3): "AGPL-3.0",
+        "Licensed under the MIT License. Licensed under the BSD License.": "BSD MIT",
+        "The general public may license a version of this under the counter": "",
+    }
+    docs = spark.createDataFrame([(w, f"Some words before. {w} And after.") for w in wordings], "doc_id string, text string")
+    found = {w: [] for w in wordings}
+    for r in license_scan.scan_licenses(docs).collect():
+        found[r.doc_id].append(r.license)
+    assert {w: " ".join(sorted(names)) for w, names in found.items()} == wordings
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
     held_out = "crc32(cast(cast(doc_id as string) as binary)) % 3 = 1"
