@@ -15,6 +15,7 @@ from motifwalk.llm import (
     exact_dedup,
     html_extraction,
     jaccard_join,
+    largest_products,
     license_scan,
     mixing,
     nearest_neighbours,
@@ -86,3 +87,17 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def largest_whole_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector, with components in whole 64ths."""
+    table = read_table(spark, root, "embeddings")
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    hits = largest_products.largest_products(table.select("vec_id", _finite_or_null("embedding", whole)), F.col("vec_id") % 20 == 0)
+    return hits.withColumn("score", F.floor("score"))
+
+
+def _finite_or_null(column: str, value):
+    """value where all components of a vector are numbers; rounding would hide that some are not."""
+    finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(finite, value).alias(column)
