@@ -49,7 +49,8 @@ def totals_before(links: DataFrame, values: list[str], last_rows: int = LAST_ROW
     links, gone = stored(links.select("item", "next", *[F.col(v).cast("long").alias(v) for v in values])), []
     own = [F.col(f"before.{v}") for v in values]
     while links.count() > last_rows:
-        one = lambda item: F.xxhash64(item, F.lit(len(gone))).bitwiseAND(1) == 1
+        turn = F.lit(len(gone))
+        one = lambda item: F.xxhash64(item, turn).bitwiseAND(1) == 1
         takes = ~one(F.col("item")) & F.col("next").isNotNull() & one(F.col("next"))
         takers = links.where(takes).select(F.col("next").alias("taken"), F.struct("item", *values).alias("before"))
         pairs = stored(links.where(one(F.col("item"))).join(takers, F.col("item") == F.col("taken"), "left").drop("taken"))
