@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,13 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """df, computed once into the shared folder and read from there, so that Spark knows its size when it plans joins."""
+    path = f"{work_root(df.sparkSession)}/stored-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a parquet table, whether it is one file or a folder of part files; a missing one is an error."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
