@@ -15,7 +15,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motifwalk.functions.hashing import sample_threshold
+from motifwalk.functions.hashing import HASH_RANGE, sample_threshold, walk_hash
 from motifwalk.functions.patterns import automorphism_count, compile_pattern
 from motifwalk.operators.graph import WalkGraph, check_mode
 from motifwalk.operators.walks import closing_check, draw, no_revisit, pattern_walks, sample_starts, trial_frame
@@ -121,7 +121,8 @@ def trial_summary(graph: WalkGraph, pattern, fraction: float = 1.0, trials: int
     return out
 
 
-def fraction_sweep(graph: WalkGraph, pattern, fractions=SWEEP_FRACTIONS, trials: int = 1, seed: int = 42) -> DataFrame:
+def fraction_sweep(graph: WalkGraph, pattern, fractions=SWEEP_FRACTIONS, trials: int = 1, seed: int = 42,
+                   evenly: bool = False) -> DataFrame:
     """Estimates at several sample rates from one set of walks.
 
     Walks run once at the largest rate. A walk at rate ``f`` is one whose start
@@ -129,11 +130,19 @@ def fraction_sweep(graph: WalkGraph, pattern, fractions=SWEEP_FRACTIONS, trials:
     tagged with the first rate that includes it, counts are aggregated per
     (trial, rate) and accumulated over rates with a window of at most
     ``len(fractions)`` rows per trial.
+
+    With ``evenly``, trials share the starts out: each trial's sample is as random
+    as before, but together they start equally many walks (within one) from every
+    vertex. So their mean doesn't depend on whether some trial happened to pick a
+    hub that holds much of the count.
     """
     k = list(graph.keys)
     fracs = sorted({float(f) for f in fractions})
     thresholds = [sample_threshold(f) for f in fracs]
-    walks = pattern_walks(graph, pattern, max(fracs), trials, seed, keep_hash=True)
+    walks = pattern_walks(graph, pattern, 1.0 if evenly else max(fracs), trials, seed, keep_hash=True)
+    if evenly:
+        turned = walk_hash(seed, "start", F.col("start"), 0) + F.col("trial") * F.lit(HASH_RANGE // max(trials, 1))
+        walks = walks.withColumn("h0", turned % F.lit(HASH_RANGE)).where(F.col("h0") < F.lit(thresholds[-1]))
     first = F.lit(len(fracs) - 1)
     for pos in range(len(fracs) - 2, -1, -1):
         first = F.when(F.col("h0") < F.lit(thresholds[pos]), F.lit(pos)).otherwise(first)

@@ -176,10 +176,10 @@ def fraction_sweep(spark: SparkSession, root: str, pattern=None, trials: int = 1
 
 
 def accuracy_report(spark: SparkSession, root: str, pattern=None, trials: int = 10, seed: int = 42) -> DataFrame:
-    """Error of the estimates against the exact count at each sample rate."""
+    """Error of the estimates against the exact count at each sample rate; the trials share the starts out evenly."""
     pattern = pattern or triangle()
     edges = _links(spark, root)
-    sweep = S.fraction_sweep(build_walk_graph(edges), pattern, S.SWEEP_FRACTIONS, trials, seed)
+    sweep = S.fraction_sweep(build_walk_graph(edges), pattern, S.SWEEP_FRACTIONS, trials, seed, evenly=True)
     exact = X.exact_pattern_count(edges, pattern, False, "siblings").select(F.col("matches").alias("exact"))
     est = sweep.withColumn("estimate", F.coalesce("estimate", F.lit(0.0))).crossJoin(exact)
     ex = F.col("exact").cast("double")

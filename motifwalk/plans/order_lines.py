@@ -9,6 +9,7 @@ from motifwalk.functions.patterns import triangle
 from motifwalk.operators import estimate as S
 from motifwalk.operators import exact as X
 from motifwalk.operators.graph import build_walk_graph
+from motifwalk.operators.join_walks import revenue_by_nation
 from motifwalk.sources.order_graphs import copurchase_edges, next_line_edges
 from motifwalk.sources.tables import read_table
 
@@ -38,6 +39,12 @@ def next_line_directed_triangles(spark: SparkSession, root: str) -> DataFrame:
     return rows[0].unionByName(rows[1])
 
 
+def join_revenue_estimate(spark: SparkSession, root: str, precision: float = 0.05, seed: int = 42) -> DataFrame:
+    """Revenue of each customer nation, from random paths through customers, orders and lines."""
+    tables = [read_table(spark, root, name) for name in ("nation", "customer", "orders", "lineitem")]
+    return revenue_by_nation(*tables, precision, seed)
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 COPURCHASE_EDGES_SQL = """

@@ -5,7 +5,10 @@ import math
 import pytest
 from conftest import edges_df
 from graphs import K4
+from pyspark.sql import functions as F
 
+from motifwalk.operators.estimate import fraction_sweep
+from motifwalk.operators.graph import build_walk_graph
 from motifwalk.plans.estimates import accuracy_report, no_revisit_filter, walk_success_rate
 
 
@@ -46,3 +49,16 @@ def test_walks_that_revisit_a_vertex_weigh_nothing(spark, clique):
     # Each order of the four vertices is a simple cycle.
     mean = sum(estimates) / 25
     assert abs(mean - 24) <= 4 * math.sqrt(sum((x - mean) ** 2 for x in estimates)) / 25
+
+
+@pytest.mark.parametrize("size", ["sf001", "sf01"])
+def test_errors_stay_within_what_the_trials_spread_allows(spark, request, size):
+    for r in accuracy_report(spark, request.getfixturevalue(size)).collect():
+        assert abs(r["mean"] - float(r["exact"])) <= 4 * r["stddev"] / math.sqrt(10)
+
+
+def test_trials_share_starts_out_evenly(spark):
+    graph = build_walk_graph(edges_df(spark, [(i, i + 1) for i in range(500)]))
+    rows = fraction_sweep(graph, [[1], []], (0.1, 0.25, 1.0), trials=20, evenly=True).groupBy("fraction").agg(F.sum("n_walks").alias("n"), F.max("n_walks").alias("most")).collect()
+    assert {r["fraction"]: r["n"] for r in rows} == {0.1: 2 * 501, 0.25: 5 * 501, 1.0: 20 * 501}
+    assert next(r["most"] for r in rows if r["fraction"] == 0.1) < 90
