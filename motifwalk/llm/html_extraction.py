@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -28,13 +29,19 @@ LEAST_IMPORTANCE, LEAST_ARTICLES = 0.2, 4
 #: Parts into which the pages of each host are dealt, so that a large host keeps many tasks busy.
 HOST_PARTS = 64
 
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))|([^\s=/\"']+)")
+#: A quote opens a value only after an equals sign. Nothing is tried twice, so broken markup takes no longer.
+#: A quote opens a value only after an equals sign. Nothing is tried twice, so broken markup takes no longer.
+MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
 
 #: Elements that hold no text for readers.
 SILENT = {"script", "style", "template", "noscript", "iframe", "svg", "canvas", "object", "textarea", "title", "xmp"}
-#: Elements that stand beside the article.
-ASIDE = {"nav", "aside", "form", "footer", "menu", "dialog", "button", "select", "head"} | SILENT
+#: Elements that stand beside the article, and hold none unless their end is missing.
+ASIDE = {"nav", "aside", "footer", "menu", "dialog"}
+#: What may stand in the head of a page; anything else begins its body.
+HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that run on within a block of text.
 INLINE = {
@@ -58,13 +65,14 @@ ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form
 
 
 class Block(NamedTuple):
-    """A block of text, the place of its branch in the style tree, the text it runs on in and whether it is in the page's article."""
+    """A block of text, the place of its branch in the style tree and the text it runs on in."""
 
     text: str
     place: int
     run: int
     tags: int
     in_article: bool
+    is_title: bool
 
 
 class _Element(NamedTuple):
@@ -73,23 +81,58 @@ class _Element(NamedTuple):
     #: Elements by number in page order; of paragraphs and headings, the number of their parent.
     run: int
     number: int
-    aside: bool
-    #: Branches around it, by number, that only their names set aside.
-    doubts: tuple[int, ...]
-    #: The number of the outermost article around it, from 1.
-    article: int
+    hidden: bool
+    #: The innermost doubt around it, and the outermost article or form, both by number; 0 for none.
+    doubt: int
+    region: int
+    in_article: bool
+
+
+class _Doubts:
+    """Branches that may be no part of the article, each with the doubt around it."""
+
+    def __init__(self) -> None:
+        self.names, self.around, self.closed, self.spared = [""], [0], [True], [True]
+        self.seen: dict[bool, set[int]] = {True: {0}, False: {0}}
+
+    def add(self, name: str, around: int) -> int:
+        self.names.append(name)
+        self.around.append(around)
+        self.closed.append(False)
+        self.spared.append(False)
+        return len(self.names) - 1
+
+    def spare(self, doubt: int, only_headers: bool = False) -> None:
+        """A heading or the article itself is in there, so names mean nothing; those of elements still do."""
+        while doubt not in self.seen[only_headers]:
+            self.seen[only_headers].add(doubt)
+            if self.names[doubt] not in ASIDE and (not only_headers or self.names[doubt] in HEADERS):
+                self.spared[doubt] = True
+            doubt = self.around[doubt]
+
+    def count(self, *, unclosed: bool = True, forms: bool = True) -> list[int]:
+        """For each doubt how many hold, it and those around it; without those that lack an end, or that are forms."""
+        held = [0]
+        for n in range(1, len(self.names)):
+            holds = not self.spared[n] and (unclosed or self.closed[n]) and (forms or self.names[n] != "form")
+            held.append(held[self.around[n]] + holds)
+        return held
 
 
 def _attributes(raw: str) -> tuple[dict[str, str], set[str]]:
     """Attributes with values, and those without."""
-    found = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") if m[1] else "" for m in ATTRIBUTE.finditer(raw) if m[1]}
-    names = {m[5].lower() for m in ATTRIBUTE.finditer(raw) if m[5]}
+    found, names = {}, set()
+    for m in ATTRIBUTE.finditer(raw):
+        if m[2] is m[3] is m[4] is None:
+            names.add(m[1].lower())
+        else:
+            found[m[1].lower()] = html.unescape(m[2] or m[3] or m[4] or "")
     return found, names
 
 
-def _stands_aside(tag: str, found: dict[str, str], names: set[str]) -> bool:
+def _is_hidden(tag: str, found: dict[str, str], names: set[str]) -> bool:
     """Whether the markup leaves no doubt that a branch is no part of an article."""
-    if tag in ASIDE:
+    if tag in ("button", "select", "head"):
         return True
     if tag in ("html", "body", "main"):
         return False
@@ -99,8 +142,8 @@ def _stands_aside(tag: str, found: dict[str, str], names: set[str]) -> bool:
 
 
 def _named_aside(tag: str, found: dict[str, str], in_article: bool) -> str:
-    """The class or id that names a branch boilerplate, or nothing: 'cookie-notice' does, 'has-sidebar' and 'related-work' don't."""
-    if tag == "header" and not in_article:
+    """What names a branch boilerplate, its tag, class or id, or nothing: 'cookie-notice' does, 'has-sidebar' and 'related-work' don't."""
+    if tag in ASIDE or tag == "form" or tag == "header" and not in_article:
         return tag
     if tag in HEADINGS or tag in ("html", "body", "main"):
         return ""
@@ -111,28 +154,38 @@ def _named_aside(tag: str, found: dict[str, str], in_article: bool) -> str:
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in order, without those that the markup sets aside.
 
-    A branch that only its name sets aside stays if it holds the article's title,
-    or an article longer than all text outside such branches.
+    A branch that only its name sets aside, or a form, stays if it holds the
+    article's title, or an article longer than all text outside such branches. A menu
+    or sidebar without an end doesn't take the article after it along.
     """
-    stack = [_Element("", 0, 0, 0, False, (), 0)]
+    stack = [_Element("", 0, 0, 0, False, 0, 0, False)]
+    is_open: Counter[str] = Counter()
     parts: list[str] = []
-    tags = at = number = 0
+    tags = number = position = 0
     found: list[tuple[Block, _Element]] = []
-    doubts: list[str] = []
-    around: list[tuple[int, ...]] = [()]
-    spared: set[int] = set()
+    doubts = _Doubts()
+    #: The doubt around each article or form.
+    around = [0]
     titled = False
 
     def flush() -> None:
+        top = stack[-1]
         text = " ".join(html.unescape("".join(parts)).split())
-        if text and not stack[-1].aside:
-            found.append((Block(text, stack[-1].place, stack[-1].run, tags, stack[-1].article > 0), stack[-1]))
+        if text and not top.hidden:
+            found.append((Block(text, top.place, top.run, tags, top.in_article, top.tag == "h1"), top))
         parts.clear()
 
-    position = 0
+    def close(n: int, has_end: bool = False) -> None:
+        """Close the innermost n elements; only the outermost of them may have an end of its own."""
+        for element in stack[-n:]:
+            is_open[element.tag] -= 1
+        if has_end and stack[-n].doubt != stack[-n - 1].doubt:
+            doubts.closed[stack[-n].doubt] = True
+        del stack[-n:]
+
     while True:
         match = MARKUP.search(page, position)
-        if not stack[-1].aside:
+        if not stack[-1].hidden:
             parts.append(page[position : match.start() if match else len(page)])
         if not match:
             break
@@ -147,14 +200,14 @@ def blocks(page: str) -> list[Block]:
         flush()
         tags = 0
         if match[1]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if at:
-                del stack[at:]
+            if is_open[tag] > 0:
+                close(next(n for n in range(1, len(stack)) if stack[-n].tag == tag), has_end=True)
         elif tag not in VOID:
+            if stack[-1].tag == "head" and tag not in HEAD:
+                close(1)
+            if tag == stack[-1].tag and tag in ("p", "li", "dt", "dd", "option", "tr") or stack[-1].tag == "p":
+                close(1)
             top = stack[-1]
-            if tag == top.tag and tag in ("p", "li", "dt", "dd", "option", "tr") or top.tag == "p":
-                stack.pop()
-                top = stack[-1]
             if tag in SILENT:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, position)
                 position = end.end() if end else len(page)
@@ -162,35 +215,46 @@ def blocks(page: str) -> list[Block]:
             raw = match[3].strip().rstrip("/")
             place = crc32(f"{tag} {re.sub(r'[0-9]+', '', raw)}".encode(), top.place)
             values, names = _attributes(raw) if raw else ({}, set())
-            aside = top.aside or _stands_aside(tag, values, names)
-            inside, article = top.doubts, top.article
-            if not aside and tag in HEADINGS:
+            hidden, doubt, region, in_article = top.hidden or _is_hidden(tag, values, names), top.doubt, top.region, top.in_article
+            if not hidden and tag in HEADINGS:
                 title = tag == "h1" and not titled
-                spared.update(n for n in inside if title or doubts[n] in HEADERS)
-                titled = titled or title and (article > 0 or not inside)
-            if not aside and (name := _named_aside(tag, values, article > 0)):
-                inside = (*inside, len(doubts))
-                doubts.append(name)
-            if not article and (tag in ("article", "main") or values.get("role", "").lower() in ("main", "article")):
-                article = len(around)
-                around.append(top.doubts)
+                doubts.spare(doubt, only_headers=not title)
+                titled = titled or title and (in_article or not doubt)
+            if not in_article and (tag in ("article", "main") or values.get("role", "").lower() in ("main", "article")):
+                in_article, region = True, len(around)
+                around.append(doubt)
+            if not hidden and (name := _named_aside(tag, values, top.in_article)):
+                doubt = doubts.add(name, doubt)
+                if tag == "form" and not region:
+                    region = len(around)
+                    around.append(doubt)
             number += 1
-            stack.append(_Element(tag, place, top.number if tag in RUNNING else number, number, aside, inside, article))
+            is_open[tag] += 1
+            stack.append(_Element(tag, place, top.number if tag in RUNNING else number, number, hidden, doubt, region, in_article))
     flush()
 
-    lengths = [0] * len(around)
+    held, lengths = doubts.count(), [0] * len(around)
     for block, element in found:
-        if spared.issuperset(set(element.doubts) - set(around[element.article])):
-            lengths[element.article if not spared.issuperset(around[element.article]) else 0] += len(block.text)
-    longest = max(range(len(around)), key=lengths.__getitem__)
-    spared.update(around[longest])
-    return [block for block, element in found if spared.issuperset(element.doubts)]
+        outside = around[element.region]
+        if held[element.doubt] == held[outside]:
+            lengths[element.region if held[outside] else 0] += len(block.text)
+    doubts.spare(around[max(range(len(around)), key=lengths.__getitem__)])
+    held, ended = doubts.count(), doubts.count(unclosed=False)
+    inside = lambda e: held[e.doubt] == held[around[e.region]] and not ended[around[e.region]] if e.in_article else not held[e.doubt]
+    for counts in (None, ended, doubts.count(unclosed=False, forms=False)):
+        kept = [block for block, element in found if (inside(element) if counts is None else not counts[element.doubt])]
+        if kept:
+            return kept
+    return []
 
 
 def _main(page: str | None) -> list[Block]:
-    """The blocks of the article, or all blocks where no article is marked."""
+    """The blocks of the article, with the title before it if it has none, or all blocks where no article is marked."""
     found = blocks(page or "")
-    return [b for b in found if b.in_article] or found
+    own = [b for b in found if b.in_article]
+    if own and not any(b.is_title for b in own):
+        own = [b for b in found[: found.index(own[0])] if b.is_title][-1:] + own
+    return own or found
 
 
 def _shown(found: list[Block]) -> list[int]:

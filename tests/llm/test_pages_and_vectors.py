@@ -1,8 +1,10 @@
 """Page text extraction and vector search, on small inputs made up for the tests."""
 
 import os
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -33,6 +35,29 @@ def test_only_whole_names_set_branches_aside():
     assert texts(f"<div>{story}</div><div id='cookie-notice'>c</div><section id='comments'><article>nice</article></section>") == ["Title", "A story of some length"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<form id=f action=/x><a href=#c>Skip</a><h1>Title</h1><p>A story of some length</p><input></form>", "Skip|Title|A story of some length"),
+    ("<a>Skip</a><form id=f action=/x><div>A story of some length</div></form>", "Skip|A story of some length"),
+    ("<article><p>Story</p><form><p>sign up</p></form></article>", "Story"),
+    ("<h1>Title</h1><div class=share>s</div><article><p>Story</p></article>", "Title|Story"),
+    ("<h1>Site</h1><article><h1>Title</h1><p>Story</p></article>", "Title|Story"),
+    ("<nav><ul><li>menu<li>b</ul><article><h1>Title</h1><p>Story</p></article>", "Title|Story"),
+    ("<article><p>Story</p></article><aside><article><p>A teaser longer than the story</p></article></aside>", "Story"),
+    ("<head><title>x</title><meta a=b><body><article><p>Story</p></article>", "Story"),
+    ("<article><p class=it's>one</p><p>two isn't</p><p>three</p></article>", "one|two isn't|three"),
+    ("<p data-a=\"x>y\" title='a\"b'>1 < 2 and 3 > 2</p><p class=\"open>b</p><p>c</p>", "1 < 2 and 3 > 2|b|c"),
+])
+def test_ordinary_and_broken_markup(page, text):
+    assert "|".join(b.text for b in html_extraction._main(page)) == text
+
+
+@pytest.mark.parametrize("part", ['<a b="', "<a ", "<!", "<p a='\"><p b=\"'>x", "<div></p>", "<!-- ", "<a b   \n  c", "<nav><h1>x"])
+def test_broken_markup_takes_time_in_proportion(part):
+    started = time.process_time()
+    html_extraction.blocks(part * (500_000 // len(part)))
+    assert time.process_time() - started < 5
+
+
 def test_what_a_site_repeats_goes(spark):
     page = "<body><div class='x1'>Read us daily</div><div class='body'><p>Story {0}</p><p>Same start</p></div></body>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)] + [(9, "http://b.example/", page.format(9))]
