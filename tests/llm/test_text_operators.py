@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from motifwalk.llm import exact_dedup, jaccard_join, license_scan, mixing, packing, quality, substring_dedup, suffix_dedup
 
@@ -262,3 +263,15 @@ def test_empty_tables(no_docs):
         packing.pack(no_docs, packing.default_tokenizer()),
     ):
         assert result.count() == 0
+
+
+def test_texts_that_collide_modulo_powers_of_two_stay_apart(spark):
+    """Words of a and b that follow the Thue-Morse sequence and its complement."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = one.translate({97: "b", 98: "a"})
+    docs = spark.createDataFrame([(i, " ".join([word] * 40)) for i, word in enumerate((one, other))], "doc_id long, text string")
+    passages = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeated_passages(docs.select("doc_id", F.substring_index("text", " ", 35).alias("text"))).collect()}
+    assert passages == {0: 0, 1: 0}
+    assert {r.component_id for r in jaccard_join.link_similar(docs, words=4, percent=85).collect()} == {0, 1}
+    single = spark.createDataFrame([(0, one), (1, other)], "doc_id long, text string")
+    assert [r.n_removed for r in suffix_dedup.remove_repeated_strings(single, length=1024).collect()] == [0, 0]
