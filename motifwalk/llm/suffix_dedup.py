@@ -42,7 +42,7 @@ class Suffixes:
         self.period = max(v for v in COVERS if 2 * v <= length or v == 1)
 
     def names(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return tb.range_hashes(self.hashes, starts, ends)
+        return tb.byte_range_hashes(self.data, self.hashes, starts, ends)
 
     def sample(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sampled suffixes, their documents and the names of what they share with any match."""

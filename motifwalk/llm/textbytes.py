@@ -1,11 +1,13 @@
 """Words and rolling hashes over the UTF-8 bytes of Arrow string columns.
 
 All functions work on whole columns at once: a column is one byte array and the
-bounds of its texts. Hashes are pairs of Rabin-Karp hashes modulo the prime
-2^31 - 1 with two random bases, so the hash of any range comes from two prefix sums;
-each pair is mixed at the end so that all bits are usable. Modulo a power of two
-it would be quicker, but some texts, such as the Thue-Morse word and its
-complement, would then share their hash whatever the base.
+bounds of its texts. Hashes are Rabin-Karp hashes modulo 2^64 with an odd base,
+so the hash of any range comes from two prefix sums; each is mixed at the end
+so that all its bits are usable.
+
+Modulo a power of two, some long texts share their hash whatever the base: the
+Thue-Morse word of 1024 letters and its complement are the shortest. So ranges of
+512 bytes and more are hashed modulo a prime as well.
 """
 
 from __future__ import annotations
@@ -17,32 +19,23 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
-PRIME = (1 << 31) - 1
-#: Drawn once at random.
-BASES = (1_355_082_247, 790_381_943)
-#: So many items are summed up at once.
-CHUNK = 1 << 16
+INVERSE = pow(BASE, -1, 1 << 64)
+LONG_BYTES = 512
+PRIME, PRIME_BASE = (1 << 31) - 1, 1_355_082_247
 #: Words are runs of bytes other than space and the control characters from tab to carriage return.
 WORD_BYTE = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
-_powers = {base: np.ones(1, np.uint32) for base in (*BASES, *(pow(base, -1, PRIME) for base in BASES))}
-
-
-def _folded(x: np.ndarray, times: int = 1) -> np.ndarray:
-    """x, smaller but the same modulo the prime: below 2^33 + 2^31 after one time, 2^31 + 4 after two and up to 2^31 after three."""
-    for _ in range(times):
-        x = (x & np.uint64(PRIME)) + (x >> np.uint64(31))
-    return x
+_powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """The first n powers of base modulo the prime."""
-    known = _powers[base]
-    while len(known) < n:
-        more = _folded(known.astype(np.uint64) * np.uint64(pow(base, len(known), PRIME)), 3)
-        known = _powers[base] = np.concatenate([known, more.astype(np.uint32)])
-    return known[:n]
+    """The first n powers of base modulo 2^64."""
+    if len(_powers[base]) < n:
+        factors = np.full(max(n, 1 << 16), base, np.uint64)
+        factors[0] = 1
+        _powers[base] = np.cumprod(factors)
+    return _powers[base][:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -55,31 +48,45 @@ BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def prefix_hashes(items: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-    """Two rows; entry i, of one more than items, belongs to the first i of them. Values: those that items stand for."""
-    total = np.zeros((2, len(items) + 1), np.uint32)
-    for row, (base, shift) in enumerate(zip(BASES, (0, 33))):
-        own, before, factors = values, np.uint64(0), powers(base, len(items))
-        if values is not None:
-            own = values >> np.uint64(shift) & np.uint64(PRIME)
-        for at in range(0, len(items), CHUNK):
-            some = items[at : at + CHUNK]
-            terms = (some >> np.uint64(shift) & np.uint64(PRIME)) if own is None else own[some]
-            sums = np.cumsum(_folded(terms * factors[at : at + CHUNK]))
-            sums = _folded(sums + before, 3)
-            before = sums[-1]
-            total[row, at + 1 : at + 1 + len(sums)] = sums
-    return total
+    """Entry i, of one more than items, belongs to the first i of them; values: those that items stand for."""
+    total = np.zeros(len(items) + 1, np.uint64)
+    if values is None:
+        total[1:] = items
+    else:
+        np.take(values, items, out=total[1:])
+    total[1:] *= powers(BASE, len(items))
+    return np.cumsum(total, out=total)
 
 
 def range_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the ranges [start, end); equal ranges get equal hashes wherever they stand."""
-    found = np.zeros(len(starts), np.uint64)
-    for row, base in enumerate(BASES):
-        sums = total[row][ends].astype(np.uint64) + np.uint64(2 * PRIME) - total[row][starts]
-        part = _folded(_folded(sums) * powers(pow(base, -1, PRIME), total.shape[1])[starts], 3)
-        part -= np.uint64(PRIME) * (part >= PRIME)
-        found = found << np.uint64(31) | part
-    return mix(found)
+    return mix((total[ends] - total[starts]) * powers(INVERSE, len(total))[starts])
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """x modulo the prime."""
+    return x % np.uint64(PRIME)
+
+
+def _prime_powers(n: int) -> np.ndarray:
+    found = np.ones(1, np.uint64)
+    while len(found) < n:
+        found = np.concatenate([found, _reduced(found * np.uint64(pow(PRIME_BASE, len(found), PRIME)))])
+    return found
+
+
+def byte_range_hashes(data: np.ndarray, total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the ranges [start, end) of bytes, whose prefix hashes are ``total``."""
+    found = range_hashes(total, starts, ends)
+    long = np.flatnonzero(ends - starts >= LONG_BYTES)
+    if len(long):
+        sizes = np.concatenate([[0], np.cumsum(ends[long] - starts[long])])
+        factors, values = _prime_powers(int(np.diff(sizes).max())), BYTE_VALUE >> np.uint64(33)
+        for first, after, _, own in slices(np.empty(0, np.uint8), sizes):
+            some = long[first:after]
+            terms = _reduced(values[data[positions(starts[some], ends[some])]] * factors[positions(np.zeros(len(some), np.int64), np.diff(own))])
+            found[some] = mix(found[some] + _reduced(np.add.reduceat(terms, own[:-1])))
+    return found
 
 
 def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +129,7 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return range_hashes(prefix_hashes(data, BYTE_VALUE), starts, ends)
+    return byte_range_hashes(data, prefix_hashes(data, BYTE_VALUE), starts, ends)
 
 
 def whole_windows(bounds: np.ndarray, length: int) -> np.ndarray:
