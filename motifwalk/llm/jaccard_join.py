@@ -298,5 +298,7 @@ def link_similar(
 def drop_similar(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **how) -> DataFrame:
     """docs without those that have a similar document with a smaller id in their group; rows that share an id stay or go together."""
     groups = link_similar(docs, id_column, text_column, **how)
-    gone = groups.where(F.col(f"`{id_column}`") != F.col("component_id")).select(F.col(f"`{id_column}`").alias("_gone")).distinct()
-    return docs.join(gone, F.col(f"`{id_column}`") == F.col("_gone"), "left_anti")
+    gone = groups.where(F.col(f"`{id_column}`") != F.col("component_id")).select(F.col(f"`{id_column}`").alias("gone")).distinct()
+    # As one column, the documents can't have names in common with what they are joined to.
+    rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return rows.join(gone, F.col("id") == F.col("gone"), "left_anti").select("row.*")

@@ -112,10 +112,9 @@ def mix_documents(
     last = F.max(F.when((rest > 0) & (2 * rest >= F.col("size")), F.col("_key")))
     cuts = taken.groupBy("source").agg(F.max("epochs").alias("_epochs"), last.alias("_last"))
     cuts = cuts.withColumnRenamed("source", "_source")
-    again = F.coalesce((_key(id_column, seed) <= F.col("_last")).cast("int"), F.lit(0))
-    copies = F.col("_epochs").cast("int") + again
-    return (
-        docs.join(cuts, F.col(f"`{source_column}`").eqNullSafe(F.col("_source")))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+    # As one column, the documents can't have names in common with what they are joined to.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(F.col(f"`{source_column}`").alias("source"), _key(id_column, seed).alias("key"), row)
+    again = F.coalesce((F.col("key") <= F.col("_last")).cast("int"), F.lit(0))
+    copies = F.array_repeat(F.lit(0), F.col("_epochs").cast("int") + again)
+    return rows.join(cuts, F.col("source").eqNullSafe(F.col("_source"))).select("row", F.explode(copies)).select("row.*")

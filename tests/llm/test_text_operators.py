@@ -275,3 +275,12 @@ def test_texts_that_collide_modulo_powers_of_two_stay_apart(spark):
     assert {r.component_id for r in jaccard_join.link_similar(docs, words=4, percent=85).collect()} == {0, 1}
     single = spark.createDataFrame([(0, one), (1, other)], "doc_id long, text string")
     assert [r.n_removed for r in suffix_dedup.remove_repeated_strings(single, length=1024).collect()] == [0, 0]
+
+
+def test_any_column_names_pass_the_stages(spark):
+    names = ["_gone", "_source", "_last", "_key", "_epochs", "_copy", "row", "key", "gone", "id", "component_id", "n.x"]
+    texts = [f"{i} b c d e f g h" for i in range(6)] + ["5 b c d e f g h"]
+    table = spark.createDataFrame([(i, text, "s", *["x"] * len(names)) for i, text in enumerate(texts)], ["doc_id", "text", "source", *names])
+    for stage, ids in ((jaccard_join.drop_similar, set(range(6))), (mixing.mix_documents, set(range(7))), (exact_dedup.drop_copies, {0, 1, 2, 3, 4, 6})):
+        kept = stage(table)
+        assert kept.columns == table.columns and {tuple(r)[0] for r in kept.collect()} == ids
