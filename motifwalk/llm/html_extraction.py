@@ -29,7 +29,6 @@ LEAST_IMPORTANCE, LEAST_ARTICLES = 0.2, 4
 #: Parts into which the pages of each host are dealt, so that a large host keeps many tasks busy.
 HOST_PARTS = 64
 
-#: A quote opens a value only after an equals sign. Nothing is tried twice, so broken markup takes no longer.
 #: A quote opens a value only after an equals sign. Nothing is tried twice, so broken markup takes no longer.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S
