@@ -151,22 +151,21 @@ def compile_pattern(pattern) -> CompiledPattern:
     )
 
 
-def automorphism_count(pattern, directed: bool = False) -> int:
-    """Number of slot permutations that map the pattern's edge set onto itself.
+def automorphisms(pattern, directed: bool = False) -> list[dict[int, int]]:
+    """The slot permutations that map the pattern's edge set onto itself.
 
     Edges are taken as a set; with ``directed=False`` they are unordered pairs.
-    A triangle gives 6 and a 4-cycle 8 in either case.
     """
     cp = compile_pattern(pattern)
-    slots = list(cp.slots)
 
     def norm(a, b):
         return (a, b) if directed else (min(a, b), max(a, b))
 
     edge_set = {norm(a, b) for a, b in cp.edges}
-    count = 0
-    for perm in permutations(slots):
-        mapping = dict(zip(slots, perm))
-        if {norm(mapping[a], mapping[b]) for a, b in edge_set} == edge_set:
-            count += 1
-    return count
+    mappings = (dict(zip(cp.slots, perm)) for perm in permutations(cp.slots))
+    return [m for m in mappings if {norm(m[a], m[b]) for a, b in edge_set} == edge_set]
+
+
+def automorphism_count(pattern, directed: bool = False) -> int:
+    """Number of automorphisms; a triangle has 6 and a 4-cycle 8 if undirected."""
+    return len(automorphisms(pattern, directed))
