@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motifwalk.functions.patterns import cycle, tree6, triangle, wedge
+from motifwalk.operators.colour_coding import estimate_trees
 from motifwalk.operators import estimate as S
 from motifwalk.operators import exact as X
 from motifwalk.operators import walks as W
@@ -259,6 +260,11 @@ def _exact_counts(counter, keys, patterns) -> dict:
         return out
 
 
+def long_path_estimate(spark: SparkSession, root: str, pattern=None, trials: int = 10, seed: int = 42) -> DataFrame:
+    """Paths of seven vertices, or other large trees, by counting those with all colours."""
+    return estimate_trees(read_table(spark, root, "links").select("src", "dst"), pattern, trials, seed)
+
+
 def experiment_plan_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Execute every run of the experiment plan and write one result row per run.
 
