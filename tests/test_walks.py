@@ -225,3 +225,9 @@ def test_members_without_links_count(spark, tmp_path):
     assert all((r["n_walks"], r["n_isolated"]) == (5, 2) for r in rows)
     assert sum(r["estimate"] for r in rows) / 40 == pytest.approx(6, abs=3)
     assert all(r["per_vertex"] == pytest.approx(r["estimate"] / 5) for r in rows)
+
+
+def test_walk_steps_do_not_number_the_neighbours_again(spark):
+    graph = build_walk_graph(edges_df(spark, DENSE10))
+    plan = S.estimate_pattern(graph, tree6(), 0.5, 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "percentile" not in plan
