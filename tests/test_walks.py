@@ -231,3 +231,10 @@ def test_walk_steps_do_not_number_the_neighbours_again(spark):
     graph = build_walk_graph(edges_df(spark, DENSE10))
     plan = S.estimate_pattern(graph, tree6(), 0.5, 3)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "percentile" not in plan
+
+
+def test_steps_of_a_cycle_profile_carry_one_number_for_each_length(spark):
+    profile = S.cycle_profile(build_walk_graph(edges_df(spark, DENSE10)), range(3, 7))
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join", plan.index("Generate")):]
+    assert "struct(" not in joined
