@@ -6,10 +6,11 @@ hash or sort-merge join, touches one adjacency row per walk and never carries
 a neighbour list on a walk row.
 
 Neighbours are numbered in ascending order of their ids, for every vertex alike.
-Ids are cut into ranges that hold about equally many edges; the neighbours of a
-vertex within one range are numbered on their own and shifted by the sizes of
-the ranges before it. So the edges of a hub are spread over as many tasks as
-there are ranges, and where the ranges are cut doesn't show in the result.
+Most vertices take one sort for that. For hubs, ids are cut into ranges that hold
+about equally many of their edges; the neighbours of a hub within one range are
+numbered on their own and shifted by the sizes of the ranges before it. So the edges
+of a hub are spread over as many tasks as there are ranges, and neither where the
+ranges are cut nor which vertices are hubs shows in the result.
 
 An optional list of ``keys`` columns (for example a snapshot month) holds
 many graphs in one table; every join and grouping carries the keys.
@@ -30,6 +31,8 @@ from motifwalk.operators.edges import distinct_pairs, undirected_pairs
 from motifwalk.sources.tables import stored
 
 NEIGHBOR_RANGES = 64
+#: Vertices with so many neighbours have them numbered in ranges.
+HUB_DEGREE = 100_000
 DISTINCT_MODES = ("siblings", "all")
 
 
@@ -81,18 +84,31 @@ def _cuts_below(rows: DataFrame, cuts: str, value: str, most: int) -> DataFrame:
     return rows
 
 
-def index_neighbors(pairs: DataFrame, keys=(), ranges: int = NEIGHBOR_RANGES) -> DataFrame:
-    """``(keys, src, idx, dst)`` with ``idx`` the rank of ``dst``, from 0, among the neighbours of ``src``."""
-    keys = list(keys)
+def index_neighbors(
+    pairs: DataFrame, keys=(), ranges: int = NEIGHBOR_RANGES, degrees: DataFrame | None = None, hub_degree: int = HUB_DEGREE
+) -> DataFrame:
+    """``(keys, src, idx, dst)`` with ``idx`` the rank of ``dst``, from 0, among the neighbours of ``src``.
+
+    ``degrees`` (``keys, id, degree``) saves counting the neighbours, where they are known.
+    """
+    of = [*keys, "src"]
+    pairs = pairs.select(*of, "dst").dropna(subset=of)
+    if degrees is None:
+        degrees = pairs.groupBy(*keys, F.col("src").alias("id")).agg(F.count("*").alias("degree"))
+    hubs = degrees.where(F.col("degree") >= hub_degree).select(*keys, F.col("id").alias("src"))
+    rank = lambda *within: F.row_number().over(Window.partitionBy(*within).orderBy("dst")) - 1
+    if hubs.isEmpty():
+        return pairs.select(*of, rank(*of).cast("bigint").alias("idx"), "dst")
+    of_hubs = pairs.join(F.broadcast(hubs), of, "left_semi")
     shares = [i / ranges for i in range(1, ranges)] or [0.5]
-    cuts = pairs.agg(F.percentile_approx("dst", shares).alias("_cuts"))
-    tagged = _cuts_below(pairs.select(*keys, "src", "dst").crossJoin(F.broadcast(cuts)), "_cuts", "dst", ranges - 1).drop("_cuts")
-    within = Window.partitionBy(*keys, "src", "_range").orderBy("dst")
-    ranked = tagged.withColumn("_rank", F.row_number().over(within) - 1)
-    before = Window.partitionBy(*keys, "src").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ranked.groupBy(*keys, "src", "_range").agg(F.count("*").alias("_n"))
-    shifts = sizes.select(*keys, "src", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return ranked.join(shifts, [*keys, "src", "_range"]).select(*keys, "src", (F.col("_before") + F.col("_rank")).alias("idx"), "dst")
+    cuts = of_hubs.agg(F.percentile_approx("dst", shares).alias("_cuts"))
+    tagged = _cuts_below(of_hubs.crossJoin(F.broadcast(cuts)), "_cuts", "dst", ranges - 1).drop("_cuts")
+    before = Window.partitionBy(*of).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = tagged.groupBy(*of, "_range").agg(F.count("*").alias("_n"))
+    shifts = sizes.select(*of, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    others = pairs.join(F.broadcast(hubs), of, "left_anti").withColumn("_range", F.lit(0))
+    ranked = others.unionByName(tagged).withColumn("_rank", rank(*of, "_range")).join(F.broadcast(shifts), [*of, "_range"], "left")
+    return ranked.select(*of, (F.coalesce("_before", F.lit(0)) + F.col("_rank")).alias("idx"), "dst")
 
 
 @dataclass
@@ -141,7 +157,7 @@ def build_walk_graph(
         .join(out_deg, k + ["id"], "left")
         .select(*k, "id", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"))
     )
-    indexed = index_neighbors(pairs, keys, ranges)
+    indexed = index_neighbors(pairs, keys, ranges, vertices)
     dst_deg = vertices.select(*k, F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
     adjacency = stored(indexed.join(dst_deg, k + ["dst"]))
     sizes = vertices.groupBy(*k).agg(F.count("*").alias("n_vertices"))

@@ -55,6 +55,24 @@ def test_neighbours_are_numbered_in_ascending_order(spark, ranges):
         assert ranked == list(enumerate(sorted(d for s, d in pairs if s == src)))
 
 
+@pytest.mark.parametrize("ranges", [1, 7, 64])
+def test_hubs_and_other_vertices_are_numbered_alike(spark, ranges):
+    # A made-up hub in each of two graphs, beside vertices with few neighbours.
+    rows = [(g, 1, (3 + g) * i % 601) for g in (0, 1) for i in range(200)] + [(0, 2, 9), (0, 2, 3), (1, 2, 8), (1, 5, 1)]
+    pairs = spark.createDataFrame(rows, "graph int, src long, dst long")
+    found = {}
+    for r in index_neighbors(pairs, ["graph"], ranges=ranges, hub_degree=100).collect():
+        found.setdefault((r["graph"], r["src"]), []).append((r["idx"], r["dst"]))
+    expected = {(g, src): list(enumerate(sorted(d for h, s, d in rows if (h, s) == (g, src)))) for g, src, _ in rows}
+    assert {vertex: sorted(ranked) for vertex, ranked in found.items()} == expected
+
+
+def test_numbering_neighbours_without_hubs_shuffles_once(spark):
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 1)], "src long, dst long")
+    plan = index_neighbors(pairs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_isolated_vertices_start_walks_that_fail(spark):
     alone = spark.createDataFrame([(1,), (50,), (51,)], "id long")
     row = S.estimate_pattern(build_walk_graph(edges_df(spark, DENSE10), vertices=alone), star(2)).collect()[0]
