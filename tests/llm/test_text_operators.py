@@ -4,14 +4,17 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from motifwalk.llm import exact_dedup, jaccard_join, license_scan, mixing, packing, quality, substring_dedup, suffix_dedup
+from motifwalk.llm import textbytes as tb
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, _text string, _id int"
@@ -125,6 +128,19 @@ def test_similar_documents(docs, rows, words, percent, block):
     assert {tuple(r) for r in got} == similar_groups(rows, words, percent)
 
 
+def test_large_groups_are_compared_by_sketches_first():
+    """Thousands of made-up sets with a common third, only neighbours of which are similar: comparing them whole takes a minute."""
+    rng, common = np.random.default_rng(3), np.arange(100)
+    own = [np.concatenate([common, rng.integers(1000, 1 << 62, 200)]) for _ in range(4000)]
+    sets = [np.unique(tb.mix(np.append(s, last).astype(np.uint64))).view(np.int64) for s in own for last in (500, 501)]
+    names = [b"%05d" % i for i in range(len(sets))]
+    group = pa.table({"_set": names, "n": [len(s) for s in sets], "rare": pa.array(sets, pa.list_(pa.int64()))})
+    started = time.process_time()
+    found = jaccard_join.links_within(group, 85)
+    assert time.process_time() - started < 15
+    assert found["b"].to_pylist() == [names[i - i % 2] for i in range(len(sets))]
+
+
 def test_dropping_similar_documents(docs, rows):
     kept = jaccard_join.drop_similar(docs)
     assert kept.columns == docs.columns
